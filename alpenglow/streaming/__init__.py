@@ -1,0 +1,6 @@
+"""Streaming support.
+
+Every input of the panel study is a bounded table and each stage runs to completion, so the
+library needs no streaming operators.  Incremental re-runs are handled by the resumable batch
+runner in :mod:`alpenglow.plans.refresh`, which skips stages whose output table already exists.
+"""
