@@ -81,8 +81,8 @@ def add_dummies(d: Design, column: str, levels: list[str], prefix: str | None =
 
 
 def _gram(df: DataFrame, cols: list[Column], y: Column | None = None,
-          weights: Column | None = None) -> tuple[int, np.ndarray, np.ndarray | None, float]:
-    """n, X'WX, X'Wy and y'Wy in one aggregate."""
+          weights: Column | None = None) -> dict:
+    """n, X'WX, X'Wy, y'Wy and sum(y) in one aggregate."""
     p = len(cols)
     w = weights if weights is not None else F.lit(1.0)
     exprs = [F.count(F.lit(1)).alias("n")]
@@ -92,25 +92,34 @@ def _gram(df: DataFrame, cols: list[Column], y: Column | None = None,
     if y is not None:
         exprs += [F.sum(w * cols[i] * y).alias(f"b{i}") for i in range(p)]
         exprs.append(F.sum(w * y * y).alias("yy"))
+        exprs.append(F.sum(w * y).alias("sy"))
     r = df.agg(*exprs).first()
     g = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):
             g[i, j] = g[j, i] = r[f"g{i}_{j}"] or 0.0
-    if y is None:
-        return r["n"], g, None, 0.0
-    b = np.array([r[f"b{i}"] or 0.0 for i in range(p)])
-    return r["n"], g, b, r["yy"] or 0.0
+    out = {"n": int(r["n"]), "gram": g}
+    if y is not None:
+        out["xy"] = np.array([r[f"b{i}"] or 0.0 for i in range(p)])
+        out["yy"] = float(r["yy"] or 0.0)
+        out["sy"] = float(r["sy"] or 0.0)
+    return out
 
 
-def independent_columns(gram: np.ndarray, tol: float = COLLINEAR_TOL) -> list[int]:
-    """Columns kept by a sequential Cholesky pass: a column is dropped when its residual
-    sum of squares on the earlier kept columns is below ``tol`` times its own."""
+def independent_columns(gram: np.ndarray, tol: float = COLLINEAR_TOL,
+                        scale: np.ndarray | None = None,
+                        order: list[int] | None = None) -> list[int]:
+    """Columns kept by a sequential pass in ``order`` (default: design order).
+
+    A column is dropped when its residual sum of squares on the columns kept before it is
+    at most ``tol`` times its ``scale`` (default: its own sum of squares).  Pass the
+    centred sums of squares of the raw columns as ``scale`` when ``gram`` is built from
+    transformed columns, so that a column wiped out by the transform counts as collinear.
+    """
     keep: list[int] = []
-    for j in range(gram.shape[0]):
-        cand = keep + [j]
-        sub = gram[np.ix_(cand, cand)]
-        if gram[j, j] <= 0:
+    for j in (order if order is not None else range(gram.shape[0])):
+        ref = gram[j, j] if scale is None else scale[j]
+        if gram[j, j] <= 0 or ref <= 0:
             continue
         if keep:
             a = gram[np.ix_(keep, keep)]
@@ -120,10 +129,10 @@ def independent_columns(gram: np.ndarray, tol: float = COLLINEAR_TOL) -> list[in
             except np.linalg.LinAlgError:
                 continue
         else:
-            resid = sub[-1, -1]
-        if resid > tol * gram[j, j]:
+            resid = gram[j, j]
+        if resid > tol * ref:
             keep.append(j)
-    return keep
+    return sorted(keep)
 
 
 def _quad(cols: list[Column], m: np.ndarray) -> Column:
@@ -149,16 +158,21 @@ def _lin(cols: list[Column], v: np.ndarray) -> Column:
 
 
 def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
-            leverage_offset: Column | None = None, y_mean_source: Column | None = None,
-            drop_collinear: bool = True) -> Fit:
-    """Least squares with HC3 errors B * sum(e^2 / (1 - h)^2 x x') * B.
-
-    ``leverage_offset`` adds a per-row term to h (1 / group size for absorbed effects).
-    Collinear columns are dropped in design order when ``drop_collinear`` is set.
+            leverage_offset: Column | None = None, drop_collinear: bool = True,
+            scale: np.ndarray | None = None, order: list[int] | None = None,
+            centred_tss: bool = True) -> Fit:
+    """Least squares with HC3 errors B * sum(e^2 / (1 - h)^2 x x') * B, B = (X'X)^-1.
+
+    Two aggregates over the rows: the Gram matrix, then residual sums and the HC3 meat
+    with the estimates as literals.  ``leverage_offset`` adds a per-row term to the
+    leverage h = x'Bx (1 / group size for absorbed group effects).  Collinear columns are
+    dropped (see :func:`independent_columns`).
     """
     yc = F.col(y).cast("double")
-    n, g, b, yy = _gram(df, d.columns, yc)
-    keep = independent_columns(g) if drop_collinear else list(range(len(d.names)))
+    gm = _gram(df, d.columns, yc)
+    n, g, b = gm["n"], gm["gram"], gm["xy"]
+    keep = (independent_columns(g, scale=scale, order=order) if drop_collinear
+            else list(range(len(d.names))))
     names = [d.names[i] for i in keep]
     cols = [d.columns[i] for i in keep]
     g = g[np.ix_(keep, keep)]
@@ -171,7 +185,7 @@ def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
         h = h + leverage_offset
     wgt = (e * e) / ((F.lit(1.0) - h) * (F.lit(1.0) - h))
     p = len(cols)
-    exprs = [F.sum(e * e).alias("rss"), F.avg(yc).alias("ybar")]
+    exprs = [F.sum(e * e).alias("rss")]
     for i in range(p):
         for j in range(i, p):
             exprs.append(F.sum(wgt * cols[i] * cols[j]).alias(f"m{i}_{j}"))
@@ -181,21 +195,21 @@ def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
         for j in range(i, p):
             meat[i, j] = meat[j, i] = r[f"m{i}_{j}"] or 0.0
     cov = inv @ meat @ inv
-    rss = r["rss"] or 0.0
-    ybar_src = y_mean_source if y_mean_source is not None else yc
-    tss = df.agg(F.sum((ybar_src - F.lit(float(df.agg(F.avg(ybar_src)).first()[0] or 0.0))) ** 2)
-                 ).first()[0] or 0.0
+    rss = float(r["rss"] or 0.0)
+    tss = gm["yy"] - (gm["sy"] ** 2 / n if centred_tss and n else 0.0)
     k = p
-    r2 = 1.0 - rss / tss if tss > 0 else float("nan")
-    adj = 1.0 - (1.0 - r2) * (n - 1) / (n - k) if n > k else float("nan")
-    ll = -n / 2.0 * (math.log(2 * math.pi) + math.log(rss / n) + 1.0) if rss > 0 else float("nan")
+    r2 = 1.0 - rss / tss if tss > 0 else None
+    adj = 1.0 - (1.0 - r2) * (n - 1) / (n - k) if (r2 is not None and n > k) else None
+    ll = (-n / 2.0 * (math.log(2 * math.pi) + math.log(rss / n) + 1.0)
+          if rss > 0 and n > 0 else None)
     return Fit(model, names, beta, cov, n, ll, r2, adj, None,
                info={"rss": rss, "tss": tss, "gram": g, "inverse": inv, "columns": cols})
 
 
 def within_transform(df: DataFrame, group: str, d: Design, y: str) -> tuple[DataFrame, Design]:
-    """Subtract group means from the target and every design column (absorbing the group
-    effects); adds ``_group_size`` for the leverage of the absorbed dummies."""
+    """Subtract group means from the target and every design column, absorbing the group
+    effects (Frisch-Waugh-Lovell).  Adds ``_group_size``: the absorbed dummies add
+    1 / group size to each row's leverage."""
     base = df.select(group, F.col(y).cast("double").alias("_y"),
                      *[c.alias(f"_d{i}") for i, c in enumerate(d.columns)])
     means = base.groupBy(group).agg(F.count(F.lit(1)).alias("_group_size"),
@@ -209,6 +223,13 @@ def within_transform(df: DataFrame, group: str, d: Design, y: str) -> tuple[Data
     return out, Design(list(d.names), [F.col(f"_w{i}") for i in range(len(d.columns))])
 
 
+def centred_squares(df: DataFrame, d: Design) -> np.ndarray:
+    """Centred sum of squares of each design column, one aggregate."""
+    r = df.agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(d.columns)],
+               F.count(F.lit(1)).alias("n")).first()
+    return np.array([(r[f"v{i}"] or 0.0) * r["n"] for i in range(len(d.columns))])
+
+
 # ---------------------------------------------------------------------------------------
 # Maximum likelihood by Newton steps; one aggregate per step.
 
@@ -315,7 +336,8 @@ def _logit_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarra
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
     ll = y * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))
     wts = prob * (F.lit(1.0) - prob)
-    exprs = [F.sum(ll).alias("ll"), F.max(F.abs(eta)).alias("eta_max")]
+    exprs = [F.sum(ll).alias("ll"), F.max(F.abs(eta)).alias("eta_max"),
+             F.count(F.lit(1)).alias("n")]
     exprs += [F.sum((y - prob) * c).alias(f"g{i}") for i, c in enumerate(cols)]
     for i in range(p):
         for j in range(i, p):
@@ -326,7 +348,7 @@ def _logit_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarra
     for i in range(p):
         for j in range(i, p):
             info[i, j] = info[j, i] = r[f"h{i}_{j}"]
-    return float(r["ll"]), grad, info, float(r["eta_max"] or 0.0)
+    return float(r["ll"] or 0.0), grad, info, float(r["eta_max"] or 0.0), int(r["n"])
 
 
 class SeparationError(RuntimeError):
@@ -340,8 +362,9 @@ def logistic(df: DataFrame, y: str, d: Design, model: str, max_iter: int = 100,
     yc = F.col(y).cast("double")
     p = len(d.columns)
     beta = np.zeros(p)
-    ll, grad, info, eta_max = _logit_moments(df, d.columns, yc, beta)
-    n = df.count()
+    ll, grad, info, eta_max, n = _logit_moments(df, d.columns, yc, beta)
+    if n == 0:
+        raise SeparationError("no rows")
     converged = False
     for _ in range(max_iter):
         try:
@@ -351,7 +374,7 @@ def logistic(df: DataFrame, y: str, d: Design, model: str, max_iter: int = 100,
         t = 1.0
         while True:
             nb = beta + t * step
-            nll, ngrad, ninfo, neta = _logit_moments(df, d.columns, yc, nb)
+            nll, ngrad, ninfo, neta, _ = _logit_moments(df, d.columns, yc, nb)
             if nll >= ll - 1e-12 * abs(ll) or t < 1e-10:
                 break
             t /= 2.0
@@ -391,10 +414,10 @@ def breusch_pagan(df: DataFrame, fit: Fit, y: str) -> tuple[float, int, float]:
     cols = fit.info["columns"]
     e = F.col(y).cast("double") - _lin(cols, fit.beta)
     e2 = e * e
-    n, g, b, yy = _gram(df, cols, e2)
-    beta2 = np.linalg.solve(g, b)
-    sums = df.agg(F.sum(e2).alias("s")).first()
-    mean = (sums["s"] or 0.0) / n
+    gm = _gram(df, cols, e2)
+    n = gm["n"]
+    beta2 = np.linalg.solve(gm["gram"], gm["xy"])
+    mean = gm["sy"] / n
     resid2 = df.agg(F.sum((e2 - _lin(cols, beta2)) ** 2).alias("r"),
                     F.sum((e2 - F.lit(mean)) ** 2).alias("t")).first()
     r2 = 1.0 - resid2["r"] / resid2["t"] if resid2["t"] else 0.0
