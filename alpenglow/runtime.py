@@ -3,36 +3,58 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there.  Only a local-mode session without the setting
-    gets a fresh private folder, which is then recorded in the session conf.
+    A cluster names a shared folder there and a job without it fails fast.  Only a
+    local-mode session without the setting (a test or a laptop run) gets a private folder
+    of its own, made once per application.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="alpenglow-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    sc = spark.sparkContext
+        app = sc.applicationId
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="alpenglow-ckpt-")
+        path = _LOCAL_FOLDERS[app]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the truncated plan.
+    """Write ``df`` as Parquet under the reliable checkpoint folder and read it back.
+
+    Iterative operators call this between rounds so that plans stay short and a lost
+    executor never forces a replay of the whole loop.  A stored Parquet table (unlike an
+    RDD checkpoint) carries file-size statistics, so the planner can broadcast the small
+    per-round tables instead of shuffling them.  Each call writes a new folder made for it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/alpenglow-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer input splits than the cluster has cores.
 
-    Iterative operators call this every few rounds so that plans stay short and a lost
-    executor never forces a replay of the whole loop.
+    Large inputs already arrive in many splits and pass through unchanged; a small input
+    stored as one file would otherwise be parsed by a single task.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -1,13 +1,15 @@
 """Stored statistics-API response pages: flatten records and quarantine bad pages.
 
-A page body is JSON shaped ``[meta, records]``.  Bodies are parsed once into Spark's
-VARIANT type (``try_parse_json``), which keeps the work in the JVM and turns malformed
-text into NULL instead of failing the job.
+A page body is JSON shaped ``[meta, records]``.  Bodies are read with ``from_json`` and
+declared schemas: the top level as an array of raw JSON texts, then the record array with
+the fields we use.  Spark's streaming JSON parser reads each body once per level, numbers
+requested as text keep their written form, and malformed text yields NULL instead of
+failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number written as text: optional sign, digits with an optional fraction, optional
@@ -15,30 +17,26 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A year written as a whole number.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+RECORDS = ("array<struct<country:struct<id:string,value:string>,countryiso3code:string,"
+           "date:string,value:string>>")
+JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    v = F.try_parse_json("body")
-    return pages.select("page_id", "indicator", "fetched_at", v.alias("_v"))
+def _parts(pages: DataFrame) -> DataFrame:
+    """Page columns plus the top-level elements as raw JSON texts and the page shape."""
+    top = F.from_json("body", "array<string>", JSON_OPTIONS)
+    p = pages.select("page_id", "indicator", "fetched_at", "body", top.alias("_top"))
+    meta = F.from_json(F.try_element_at("_top", F.lit(1)), "map<string,string>", JSON_OPTIONS)
+    return p.select(
+        "page_id", "indicator", "fetched_at", "body", "_top",
+        (F.size("_top") == 2).alias("_pair"),
+        meta.isNotNull().alias("_obj"),
+        F.coalesce(F.map_contains_key(meta, F.lit("message")), F.lit(False)).alias("_msg"),
+        F.try_element_at("_top", F.lit(2)).alias("_second"))
 
 
-def _classified(pages: DataFrame) -> DataFrame:
-    """Attach the record array (or NULL) and a quarantine reason to every page."""
-    p = _parsed(pages)
-    top = F.try_variant_get("_v", "$", "array<variant>")
-    first = F.try_variant_get("_v", "$[0]", "map<string,variant>")
-    second = F.try_variant_get("_v", "$[1]", "variant")
-    records = F.try_variant_get("_v", "$[1]", "array<variant>")
-    shape_ok = top.isNotNull() & (F.size(top) == 2) & first.isNotNull()
-    has_message = F.coalesce(F.map_contains_key(first, F.lit("message")), F.lit(False))
-    no_records = second.isNull() | F.is_variant_null(second) | (F.size(records) == 0)
-    reason = (F.when(F.col("_v").isNull(), "malformed")
-              .when(has_message | ~shape_ok, "error")
-              .when(no_records, "no_records")
-              .when(records.isNull(), "no_records"))
-    return p.select("page_id", "indicator", "fetched_at",
-                    F.when(reason.isNull(), records).alias("_records"),
-                    reason.alias("reason"))
+def _records(second: Column) -> Column:
+    return F.from_json(second, RECORDS, JSON_OPTIONS)
 
 
 def flatten_indicator_pages(pages: DataFrame) -> DataFrame:
@@ -48,26 +46,23 @@ def flatten_indicator_pages(pages: DataFrame) -> DataFrame:
     year is ``date`` as an integer (records with another date are dropped); the value is a
     JSON number or fully numeric text, else NULL.  Repeated fetches are all kept.
     """
-    c = _classified(pages).filter(F.col("_records").isNotNull())
-    rec = c.select("page_id", "indicator", "fetched_at",
-                   F.posexplode("_records").alias("position", "_r"))
-
-    def get(path: str):
-        return F.try_variant_get("_r", path, "string")
-
-    code = get("$.countryiso3code")
-    iso3 = F.when(code.isNull() | (code == ""), get("$.country.id")).otherwise(code)
-    value_text = get("$.value")
-    value = F.when(value_text.rlike(DECIMAL_TEXT), (F.trim(value_text)).try_cast("double"))
-    date_text = get("$.date")
-    year = F.when(date_text.rlike(INTEGER_TEXT), (F.trim(date_text)).try_cast("int"))
+    p = _parts(pages)
+    good = p.filter(F.col("_pair") & F.col("_obj") & ~F.col("_msg"))
+    rec = good.select("page_id", "indicator", "fetched_at",
+                      F.posexplode(_records(F.col("_second"))).alias("position", "_r"))
+    code = F.col("_r.countryiso3code")
+    iso3 = F.when(code.isNull() | (code == ""), F.col("_r.country.id")).otherwise(code)
+    value_text = F.col("_r.value")
+    value = F.when(value_text.rlike(DECIMAL_TEXT), F.trim(value_text).try_cast("double"))
+    date_text = F.col("_r.date")
+    year = F.when(date_text.rlike(INTEGER_TEXT), F.trim(date_text).try_cast("int"))
     out = rec.select(
         "page_id",
         F.col("position").cast("int").alias("position"),
         "indicator",
         "fetched_at",
         iso3.alias("iso3"),
-        get("$.country.value").alias("country_name"),
+        F.col("_r.country.value").alias("country_name"),
         year.alias("year"),
         value.alias("value"),
     )
@@ -75,6 +70,15 @@ def flatten_indicator_pages(pages: DataFrame) -> DataFrame:
 
 
 def quarantine_indicator_pages(pages: DataFrame) -> DataFrame:
-    """Pages that yield no records, with reason malformed, error or no_records."""
-    return (_classified(pages).filter(F.col("reason").isNotNull())
-            .select("page_id", "indicator", "fetched_at", "reason"))
+    """Pages that yield no records: 'malformed' (not valid JSON), 'error' (a message
+    object, or not a two-element array with an object first) or 'no_records' (a null or
+    empty record list)."""
+    p = _parts(pages)
+    recs = _records(F.col("_second"))
+    valid = F.try_parse_json("body").isNotNull()
+    reason = (F.when(~valid, "malformed")
+              .when(F.col("_msg") | ~F.col("_obj") | ~F.coalesce(F.col("_pair"), F.lit(False)),
+                    "error")
+              .when(recs.isNull() | (F.size(recs) == 0), "no_records"))
+    return p.select("page_id", "indicator", "fetched_at", reason.alias("reason")).filter(
+        F.col("reason").isNotNull())

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from alpenglow.runtime import spread_small_scan
+
 GEOMETRY = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -68,10 +70,21 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables whose rows are whole stored documents, parsed one row at a time.
+BLOB_TABLES = ("indicator_pages", "edition_pages")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table with its declared schema.
+
+    Tables of large text blobs (stored pages) are parsed row by row, so a scan with fewer
+    splits than cores is spread over all of them first.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    if name in BLOB_TABLES:
+        df = spread_small_scan(df)
+    return df
