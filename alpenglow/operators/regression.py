@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alpenglow.functions.stats import Z_975, chi2_sf, normal_two_sided_p
+from alpenglow.runtime import cut_lineage
 
 COEF_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("term", T.StringType()),
@@ -233,32 +234,41 @@ def centred_squares(df: DataFrame, d: Design) -> np.ndarray:
 # ---------------------------------------------------------------------------------------
 # Maximum likelihood by Newton steps; one aggregate per step.
 
-def _sum_over_counts(y: Column, term) -> Column:
-    """sum_{j=0}^{y-1} term(j) for an integer count y (0 for y <= 0)."""
-    return F.when(y > 0, F.aggregate(F.sequence(F.lit(0), y.cast("int") - 1), F.lit(0.0),
-                                     lambda acc, j: acc + term(j.cast("double"))))\
-        .otherwise(F.lit(0.0))
+def count_exceedances(df: DataFrame, y: Column) -> DataFrame:
+    """(j, c_j): the number of rows whose count exceeds j, for j = 0 .. max(y) - 1.
+
+    For integer counts, sum_i sum_{j < y_i} f(j) = sum_j c_j f(j), so the NB2 terms that
+    depend only on the counts reduce to a table sized by the largest count, not by the
+    rows: a histogram of y, then a suffix sum done as a join on the small histogram.
+    """
+    hist = (df.select(y.cast("long").alias("y")).filter(F.col("y") > 0)
+            .groupBy("y").agg(F.count(F.lit(1)).alias("n_y")))
+    top = hist.agg(F.max("y").alias("_m"))
+    js = top.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m") - 1)).alias("j"))
+    return (js.join(hist, F.col("y") > F.col("j")).groupBy("j")
+            .agg(F.sum("n_y").alias("c")).select(F.col("j").cast("double").alias("j"),
+                                                 F.col("c").cast("double").alias("c")))
 
 
 def _nb_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarray,
-                alpha: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-likelihood, gradient and Hessian of NB2 in (beta, alpha)."""
+                alpha: float, exceed: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood, gradient and Hessian of NB2 in (beta, alpha).
+
+    One job: the row aggregate cross-joined with the one-row aggregate of the count
+    table (see :func:`count_exceedances`).
+    """
     p = len(cols)
     a = F.lit(float(alpha))
     eta = _lin(cols, beta)
     mu = F.exp(eta)
     am = a * mu
-    s_log = _sum_over_counts(y, lambda j: F.log1p(j * a))
-    s_1 = _sum_over_counts(y, lambda j: j / (F.lit(1.0) + j * a))
-    s_2 = _sum_over_counts(y, lambda j: (j / (F.lit(1.0) + j * a)) ** 2)
-    lfact = _sum_over_counts(y, lambda j: F.log(j + F.lit(1.0)))
     l1am = F.log1p(am)
-    ll = s_log - (F.lit(1.0) / a + y) * l1am + y * eta - lfact
+    ll = -(F.lit(1.0) / a + y) * l1am + y * eta
     gb = (y - mu) / (F.lit(1.0) + am)
-    ga = s_1 + l1am / (a * a) - (F.lit(1.0) / a + y) * mu / (F.lit(1.0) + am)
+    ga = l1am / (a * a) - (F.lit(1.0) / a + y) * mu / (F.lit(1.0) + am)
     hbb = -mu * (F.lit(1.0) + a * y) / ((F.lit(1.0) + am) ** 2)
     hba = -(y - mu) * mu / ((F.lit(1.0) + am) ** 2)
-    haa = (-s_2 - F.lit(2.0) * l1am / (a * a * a) + F.lit(2.0) * mu / (a * a * (F.lit(1.0) + am))
+    haa = (- F.lit(2.0) * l1am / (a * a * a) + F.lit(2.0) * mu / (a * a * (F.lit(1.0) + am))
            + (F.lit(1.0) / a + y) * mu * mu / ((F.lit(1.0) + am) ** 2))
     exprs = [F.sum(ll).alias("ll"), F.sum(ga).alias("ga"), F.sum(haa).alias("haa")]
     exprs += [F.sum(gb * c).alias(f"gb{i}") for i, c in enumerate(cols)]
@@ -266,15 +276,21 @@ def _nb_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarray,
     for i in range(p):
         for j in range(i, p):
             exprs.append(F.sum(hbb * cols[i] * cols[j]).alias(f"h{i}_{j}"))
-    r = df.agg(*exprs).first()
-    grad = np.array([r[f"gb{i}"] for i in range(p)] + [r["ga"]], dtype=float)
+    jj, cc = F.col("j"), F.col("c")
+    per_count = exceed.agg(
+        F.coalesce(F.sum(cc * F.log1p(jj * a)), F.lit(0.0)).alias("s_log"),
+        F.coalesce(F.sum(cc * jj / (F.lit(1.0) + jj * a)), F.lit(0.0)).alias("s_1"),
+        F.coalesce(F.sum(cc * (jj / (F.lit(1.0) + jj * a)) ** 2), F.lit(0.0)).alias("s_2"),
+        F.coalesce(F.sum(cc * F.log(jj + F.lit(1.0))), F.lit(0.0)).alias("lfact"))
+    r = df.agg(*exprs).crossJoin(per_count).first()
+    grad = np.array([r[f"gb{i}"] for i in range(p)] + [r["ga"] + r["s_1"]], dtype=float)
     hess = np.zeros((p + 1, p + 1))
     for i in range(p):
         for j in range(i, p):
             hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
         hess[i, p] = hess[p, i] = r[f"hba{i}"]
-    hess[p, p] = r["haa"]
-    return float(r["ll"]), grad, hess
+    hess[p, p] = r["haa"] - r["s_2"]
+    return float(r["ll"] + r["s_log"] - r["lfact"]), grad, hess
 
 
 def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: int = 100,
@@ -295,7 +311,8 @@ def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: in
     if d.names and d.names[0] == "Intercept":
         beta[0] = math.log(mean)
     alpha = max((var - mean) / (mean * mean), 0.05)
-    ll, grad, hess = _nb_moments(df, d.columns, yc, beta, alpha)
+    exceed = cut_lineage(count_exceedances(df, yc))
+    ll, grad, hess = _nb_moments(df, d.columns, yc, beta, alpha, exceed)
     converged = False
     for _ in range(max_iter):
         # Work in tau = ln(alpha) so every step keeps alpha positive.
@@ -314,7 +331,7 @@ def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: in
         while True:
             nb = beta + t * step[:p]
             na = alpha * math.exp(t * step[p])
-            nll, ngrad, nhess = _nb_moments(df, d.columns, yc, nb, na)
+            nll, ngrad, nhess = _nb_moments(df, d.columns, yc, nb, na, exceed)
             if math.isfinite(nll) and nll >= ll - 1e-12 * abs(ll):
                 break
             t /= 2.0

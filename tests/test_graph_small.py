@@ -166,3 +166,17 @@ def test_betweenness_brute_force_on_random_graph(spark):
                 if dist[s][vtx] + dist[vtx][t] == dist[s][t]:
                     total += sigma[s][vtx] * sigma[vtx][t] / sigma[s][t]
         assert got[ids[vtx]] == pytest.approx(total / ((n - 1) * (n - 2)), abs=1e-12)
+
+
+def test_batched_greedy_rounds_equal_single_merges(spark):
+    rng = np.random.default_rng(9)
+    pts = rng.normal(size=(40, 3))
+    ids = [f"q{i:02d}" for i in range(len(pts))]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in zip(ids, pts)],
+                               "node_id string, x double, y double, z double")
+    e = g.knn_graph_edges(g.exact_knn(df, "node_id", ["x", "y", "z"], 3))
+    v = df.select("node_id")
+    batched = {r["node_id"]: r["community"] for r in g.greedy_modularity(v, e, candidates=16).collect()}
+    single = {r["node_id"]: r["community"] for r in g.greedy_modularity(v, e, candidates=1).collect()}
+    assert batched == single
+    assert len(set(batched.values())) > 1
