@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from alpenglow.functions.columns import flag, log10_positive, log1p_col, per_million
 from alpenglow.operators import indicators as ind
 from alpenglow.operators import participation as part
-from alpenglow.operators import quality, raster
+from alpenglow.operators import names, quality, raster
 from alpenglow.runtime import cut_lineage
 from alpenglow.sources import edition_pages, grid, indicator_pages, shapes
 from alpenglow.sources.tables import read_table
@@ -352,3 +352,19 @@ def winners_missing_from_list(spark: SparkSession, root: str) -> DataFrame:
     """Medal winners missing from an edition's participant list."""
     b = build(spark, root)
     return part.winners_missing_from_list(b.pages, b.aliases)
+
+
+def zone_name_resolution(spark: SparkSession, root: str, overrides: DataFrame | None = None) -> DataFrame:
+    """Outline names resolved to committee codes through the team-name gazetteer.
+
+    Manual ``overrides`` (name, code) win, then exact, case-and-accent-insensitive and
+    fuzzy matches; ``collision`` marks codes claimed by several outlines.
+    """
+    b = build(spark, root)
+    shapes_df = b.table("country_shapes").select("feature_id", "name")
+    gazetteer = b.aliases.select("alias", F.col("noc_code").alias("code"))
+    resolved = names.resolve_names(shapes_df, gazetteer, overrides)
+    out = shapes_df.join(resolved, "name", "left")
+    out = names.flag_collisions(out)
+    return out.select("feature_id", "name", "resolved_code", "match_kind", "distance",
+                      "collision")
