@@ -51,12 +51,17 @@ def class_breaks(values: DataFrame, column: str = "snowfall_log",
         (F.col("_p") + 1).cast("int").alias("position"), "value")
 
 
-def assign_classes(attributes: DataFrame, breaks: list[float]) -> DataFrame:
-    """Left-closed bin index of ``snowfall_log`` for attended outlines, NULL otherwise."""
-    arr = F.array(*[F.lit(float(b)) for b in breaks]) if breaks else F.array().cast("array<double>")
+def assign_classes(attributes: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Left-closed bin index of ``snowfall_log`` for attended outlines, NULL otherwise.
+
+    The breaks (a handful of values) are gathered into one array row and broadcast.
+    """
+    arr = breaks.agg(F.array_sort(F.collect_list("value")).alias("_breaks"))
+    j = attributes.crossJoin(F.broadcast(arr))
     attended = F.col("editions_attended") > 0
-    cls = F.size(F.filter(arr, lambda b: b <= F.col("snowfall_log")))
-    return attributes.select(
+    cls = F.size(F.filter(F.coalesce("_breaks", F.array().cast("array<double>")),
+                          lambda b: b <= F.col("snowfall_log")))
+    return j.select(
         "feature_id", "code", "patched", "country_name", "noc_code", "total_medals", "gold",
         "silver", "bronze", "editions_attended", "snowfall_mm_mean", "snowfall_total_sum",
         "gdp_billions", "population_millions", "medals_per_million", "snowfall_log",

@@ -105,12 +105,11 @@ def snowfall_zonal_panel(grid: DataFrame, mask: DataFrame, area: DataFrame,
            .select("feature_id", "year",
                    (F.col("sf_m") * cell_area_km2("latitude") / F.lit(1000.0)).alias("_v"))
            .groupBy("feature_id", "year").agg(F.sum("_v").alias("_km3")))
-    y0, y1 = grid.agg(F.year(F.min("valid_time")), F.year(F.max("valid_time"))).first()
-    if y0 is None:
-        years = F.array().cast("array<int>")
-    else:
-        years = F.sequence(F.lit(int(y0)), F.lit(int(y1)))
-    frame = area.select("feature_id", "code", "area_km2", F.explode(years).alias("year"))
+    # the grid's calendar years: one aggregate row, expanded to a few dozen rows
+    years = grid.agg(F.year(F.min("valid_time")).alias("_y0"),
+                     F.year(F.max("valid_time")).alias("_y1")).filter(F.col("_y0").isNotNull())
+    years = years.select(F.explode(F.sequence("_y0", "_y1")).alias("year"))
+    frame = area.select("feature_id", "code", "area_km2").crossJoin(F.broadcast(years))
     j = frame.join(vol, ["feature_id", "year"], "left").join(
         F.broadcast(names.select("feature_id", F.col("name").alias("country_name"))),
         "feature_id", "left")

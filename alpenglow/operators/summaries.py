@@ -113,17 +113,16 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def quartile_comparison(frame: DataFrame, value: str = "snowfall") -> DataFrame:
     """Rows, mean medals, winner share and value range per quartile of ``value``.
 
-    The three cut points are exact linear-interpolation quantiles, fetched as scalars.
+    The three cut points are exact linear-interpolation quantiles, one aggregate row that
+    is broadcast back to the rows.
     """
-    q = frame.agg(F.percentile(F.col(value), [0.25, 0.5, 0.75])).first()[0]
+    cuts = frame.agg(F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("_q"))
     v = F.col(value)
-    if q is None:
-        quartile = F.lit(None)
-    else:
-        quartile = (F.when(v <= F.lit(q[0]), 1).when(v <= F.lit(q[1]), 2)
-                    .when(v <= F.lit(q[2]), 3).otherwise(4))
-    return (frame.withColumn("quartile", quartile.cast("int")).groupBy("quartile").agg(
+    q = F.col("_q")
+    quartile = (F.when(v <= q[0], 1).when(v <= q[1], 2).when(v <= q[2], 3).otherwise(4))
+    tagged = frame.crossJoin(F.broadcast(cuts)).withColumn("quartile", quartile.cast("int"))
+    return tagged.groupBy("quartile").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.col("total_medals").cast("double")).alias("mean_medals"),
         F.avg(F.col("won_any_medal").cast("double")).alias("share_winning"),
-        F.min(v).alias("snowfall_min"), F.max(v).alias("snowfall_max")))
+        F.min(v).alias("snowfall_min"), F.max(v).alias("snowfall_max"))

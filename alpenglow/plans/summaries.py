@@ -36,8 +36,7 @@ def medal_class_breaks(spark: SparkSession, root: str) -> DataFrame:
 def choropleth_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per outline with its map class and tooltip fields."""
     attrs = _attributes(spark, root)
-    breaks = [r["value"] for r in mapping.class_breaks(attrs).orderBy("position").collect()]
-    return mapping.assign_classes(attrs, breaks)
+    return mapping.assign_classes(attrs, mapping.class_breaks(attrs))
 
 
 def choropleth_geojson_export(spark: SparkSession, root: str) -> DataFrame:
