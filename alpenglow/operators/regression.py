@@ -234,6 +234,25 @@ def centred_squares(df: DataFrame, d: Design) -> np.ndarray:
 # ---------------------------------------------------------------------------------------
 # Maximum likelihood by Newton steps; one aggregate per step.
 
+def _with_params(df: DataFrame, values: list[float]) -> tuple[DataFrame, list[Column]]:
+    """Attach the current estimates as columns of a broadcast one-row table.
+
+    Iterative fits change only these numbers between steps; as columns (not literals) they
+    leave the generated code of the step's aggregate unchanged, so Spark compiles it once.
+    """
+    names = [f"_theta{i}" for i in range(len(values))]
+    row = df.sparkSession.createDataFrame([tuple(float(v) for v in values)],
+                                          ", ".join(f"{n} double" for n in names))
+    return df.crossJoin(F.broadcast(row)), [F.col(n) for n in names]
+
+
+def _lin_cols(cols: list[Column], coefs: list[Column]) -> Column:
+    out = F.lit(0.0)
+    for c, b in zip(cols, coefs):
+        out = out + b * c
+    return out
+
+
 def count_exceedances(df: DataFrame, y: Column) -> DataFrame:
     """(j, c_j): the number of rows whose count exceeds j, for j = 0 .. max(y) - 1.
 
@@ -258,24 +277,39 @@ def _nb_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarray,
     table (see :func:`count_exceedances`).
     """
     p = len(cols)
-    a = F.lit(float(alpha))
-    eta = _lin(cols, beta)
-    mu = F.exp(eta)
-    am = a * mu
-    l1am = F.log1p(am)
-    ll = -(F.lit(1.0) / a + y) * l1am + y * eta
-    gb = (y - mu) / (F.lit(1.0) + am)
-    ga = l1am / (a * a) - (F.lit(1.0) / a + y) * mu / (F.lit(1.0) + am)
-    hbb = -mu * (F.lit(1.0) + a * y) / ((F.lit(1.0) + am) ** 2)
-    hba = -(y - mu) * mu / ((F.lit(1.0) + am) ** 2)
-    haa = (- F.lit(2.0) * l1am / (a * a * a) + F.lit(2.0) * mu / (a * a * (F.lit(1.0) + am))
-           + (F.lit(1.0) / a + y) * mu * mu / ((F.lit(1.0) + am) ** 2))
+    df, theta = _with_params(df, list(beta) + [alpha])
+    # x, eta and mu are computed once per row in their own projections, so each of the
+    # O(p^2) sums below is a small expression over plain columns
+    xs = [F.col(f"_x{i}") for i in range(p)]
+    rows = df.select(*[c.alias(f"_x{i}") for i, c in enumerate(cols)], y.alias("_y"),
+                     theta[p].alias("_a"), *[t.alias(f"_t{i}") for i, t in enumerate(theta[:p])])
+    rows = rows.select(*[f"_x{i}" for i in range(p)], "_y", "_a",
+                       _lin_cols(xs, [F.col(f"_t{i}") for i in range(p)]).alias("_eta"))
+    rows = rows.select("*", F.exp("_eta").alias("_mu"))
+    yv, a, eta, mu = F.col("_y"), F.col("_a"), F.col("_eta"), F.col("_mu")
+    rows = rows.select("*", (F.lit(1.0) + a * mu).alias("_d"))
+    d1 = F.col("_d")
+    rows = rows.select(
+        *[f"_x{i}" for i in range(p)],
+        (-(F.lit(1.0) / a + yv) * F.log(d1) + yv * eta).alias("_ll"),
+        (F.log(d1) / (a * a) - (F.lit(1.0) / a + yv) * mu / d1).alias("_ga"),
+        (-mu * (F.lit(1.0) + a * yv) / (d1 * d1)).alias("_hbb"),
+        (-(yv - mu) * mu / (d1 * d1)).alias("_hba"),
+        ((yv - mu) / d1).alias("_gb"),
+        (-F.lit(2.0) * F.log(d1) / (a * a * a) + F.lit(2.0) * mu / (a * a * d1)
+         + (F.lit(1.0) / a + yv) * mu * mu / (d1 * d1)).alias("_haa"))
+    ll, ga, haa = F.col("_ll"), F.col("_ga"), F.col("_haa")
+    gb, hba, hbb = F.col("_gb"), F.col("_hba"), F.col("_hbb")
+    cols = xs
+    df = rows
     exprs = [F.sum(ll).alias("ll"), F.sum(ga).alias("ga"), F.sum(haa).alias("haa")]
     exprs += [F.sum(gb * c).alias(f"gb{i}") for i, c in enumerate(cols)]
     exprs += [F.sum(hba * c).alias(f"hba{i}") for i, c in enumerate(cols)]
     for i in range(p):
         for j in range(i, p):
             exprs.append(F.sum(hbb * cols[i] * cols[j]).alias(f"h{i}_{j}"))
+    exceed, (ea,) = _with_params(exceed, [alpha])
+    a = ea
     jj, cc = F.col("j"), F.col("c")
     per_count = exceed.agg(
         F.coalesce(F.sum(cc * F.log1p(jj * a)), F.lit(0.0)).alias("s_log"),
@@ -349,10 +383,18 @@ def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: in
 
 def _logit_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarray):
     p = len(cols)
-    eta = _lin(cols, beta)
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    df, theta = _with_params(df, list(beta))
+    xs = [F.col(f"_x{i}") for i in range(p)]
+    rows = df.select(*[c.alias(f"_x{i}") for i, c in enumerate(cols)], y.alias("_y"),
+                     *[t.alias(f"_t{i}") for i, t in enumerate(theta)])
+    rows = rows.select(*[f"_x{i}" for i in range(p)], "_y",
+                       _lin_cols(xs, [F.col(f"_t{i}") for i in range(p)]).alias("_eta"))
+    rows = rows.select("*", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))).alias("_pr"))
+    eta, prob, y = F.col("_eta"), F.col("_pr"), F.col("_y")
     ll = y * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))
     wts = prob * (F.lit(1.0) - prob)
+    cols = xs
+    df = rows
     exprs = [F.sum(ll).alias("ll"), F.max(F.abs(eta)).alias("eta_max"),
              F.count(F.lit(1)).alias("n")]
     exprs += [F.sum((y - prob) * c).alias(f"g{i}") for i, c in enumerate(cols)]
