@@ -184,9 +184,10 @@ def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
     h = _quad(cols, inv)
     if leverage_offset is not None:
         h = h + leverage_offset
-    wgt = (e * e) / ((F.lit(1.0) - h) * (F.lit(1.0) - h))
+    one_minus_h = F.lit(1.0) - h
+    wgt = F.try_divide(e * e, one_minus_h * one_minus_h)
     p = len(cols)
-    exprs = [F.sum(e * e).alias("rss")]
+    exprs = [F.sum(e * e).alias("rss"), F.count_if(one_minus_h == 0).alias("_lev1")]
     for i in range(p):
         for j in range(i, p):
             exprs.append(F.sum(wgt * cols[i] * cols[j]).alias(f"m{i}_{j}"))
@@ -196,6 +197,9 @@ def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
         for j in range(i, p):
             meat[i, j] = meat[j, i] = r[f"m{i}_{j}"] or 0.0
     cov = inv @ meat @ inv
+    if r["_lev1"]:
+        # a row with leverage 1 makes its HC3 weight 0/0: the robust covariance is undefined
+        cov = np.full((p, p), float("nan"))
     rss = float(r["rss"] or 0.0)
     tss = gm["yy"] - (gm["sy"] ** 2 / n if centred_tss and n else 0.0)
     k = p
@@ -348,7 +352,7 @@ def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: in
     exceed = cut_lineage(count_exceedances(df, yc))
     ll, grad, hess = _nb_moments(df, d.columns, yc, beta, alpha, exceed)
     converged = False
-    for _ in range(max_iter):
+    for it in range(max_iter):
         # Work in tau = ln(alpha) so every step keeps alpha positive.
         jac = np.ones(p + 1)
         jac[p] = alpha
@@ -372,6 +376,10 @@ def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: in
             if t < 1e-10:
                 break
         done = np.max(np.abs(t * step)) < tol
+        # when the maximum lies at the boundary alpha -> 0 (no overdispersion), ln(alpha)
+        # drifts without end while the likelihood stops changing: stop there
+        stalled = it >= 30 and abs(nll - ll) <= 1e-12 * max(1.0, abs(ll))
+        done = done or stalled
         beta, alpha, ll, grad, hess = nb, na, nll, ngrad, nhess
         if done:
             converged = True
