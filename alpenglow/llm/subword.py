@@ -366,13 +366,17 @@ def _with_column(docs: DataFrame, model: str, source: str, target: str, kind: st
     return docs.mapInArrow(convert, f"{fields}, `{target}` {kind}")
 
 
+def default_model() -> str:
+    """The model file ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Encode every document and decode it again.
 
-    ``model`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.  Returns
-    ``doc_id, ids, n_ids, restored``; the last says whether decoding gave the text back.
+    Returns ``doc_id, ids, n_ids, restored``; the last says whether decoding gave the text back.
     """
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = model or default_model()
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     both = decode_pieces(encode_pieces(docs, model), model, text="decoded")
     return both.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
