@@ -1,11 +1,11 @@
 """Exact Jaccard similarity join of documents over word n-grams, up to connected components.
 
 Each document is the set of its distinct word n-grams; equal sets are one.  Sets are ordered by a
-global rarity of their n-grams, and two similar sets must share one of their first few, so an
-index over those prefixes proposes all pairs.  Set relations then save most of the work:
+global rarity of their n-grams, and two similar sets must share at least ``SHARED`` of their first
+few, so an index over those prefixes proposes all pairs.  Set relations then save most of the work:
 
-* Answers are derived from a similar set.  Every set is compared first with the smallest set of
-  the index lists it shares most of; once the two are linked, the set's component is that of its
+* Answers are derived from a similar set.  Every set is compared first with the leader of the
+  index lists it shares most of, if these are a quarter of its lists or more; once the two are linked, the set's component is that of its
   leader and no pair inside a component is compared again.
 * Index lists are skipped in blocks.  Lists whose sets are all in one component drop out whole;
   the others are cut into blocks by set size, blocks of incompatible size never meet, and the
@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alpenglow.llm.bitmaps import has_bit, id_bit, id_bitmap, sliced
 from alpenglow.llm.components import connected_components
 from alpenglow.llm.words import blocks, mix, shingles, words
 from alpenglow.runtime import cut_lineage
 
 RARITY_BITS = 17
 RARITY_SLICES = 16
-BITMAP_BITS = 24
+LEADER_SHARE = 4
+SHARED = 4
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -96,7 +98,7 @@ def prefix_index(docs: DataFrame, width: int, percent: int, rarity: np.ndarray)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in sliced(batches):
             token, key, size, place = [], [], [], []
             for members in document_sets(batch.column(0), width):
                 name = set_key(members)
@@ -104,7 +106,7 @@ def prefix_index(docs: DataFrame, width: int, percent: int, rarity: np.ndarray)
                     continue
                 seen.add(name)
                 n = len(members)
-                take = n - -(-percent * n // 100) + 1
+                take = min(n, n - -(-percent * n // 100) + SHARED)
                 order = np.lexsort((members, shared.value[members >> np.uint64(64 - RARITY_BITS)]))
                 token.append(members[order[:take]].view(np.int64))
                 key.append(np.full(take, name))
@@ -118,40 +120,30 @@ def prefix_index(docs: DataFrame, width: int, percent: int, rarity: np.ndarray)
     return docs.select("text").mapInArrow(index, "token long, set_key long, size int, place int")
 
 
-def bit_of(column: str) -> F.Column:
-    return F.pmod(F.xxhash64(column), F.lit(1 << BITMAP_BITS))
-
-
-def sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``doc_id, members`` for the documents in ``ids``, found through a bitmap of fixed size."""
+def sets_of(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, members, is_a, is_b`` for the documents on either side of the pairs."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    size = 8 * 4096
-    rows = (ids.select(bit_of("doc_id").alias("bit"))
-            .groupBy(F.floor(F.col("bit") / size).alias("part"))
-            .agg(F.bitmap_construct_agg(F.col("bit") % size).alias("bits")).collect())
-    bits = np.zeros(((1 << BITMAP_BITS) // size, 4096), np.uint8)
-    for row in rows:
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    wanted = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+    wanted = docs.sparkSession.sparkContext.broadcast((id_bitmap(pairs, "a"), id_bitmap(pairs, "b")))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             bit = batch.column(2).to_numpy()
-            hit = pa.array((wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1)
-            batch = batch.filter(hit)
+            is_a, is_b = (has_bit(bitmap, bit) for bitmap in wanted.value)
+            hit = is_a | is_b
+            batch = batch.filter(pa.array(hit))
             members = [s.tobytes() for s in document_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(members, pa.binary())],
-                                             ["doc_id", "members"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(members, pa.binary()), pa.array(is_a[hit]),
+                 pa.array(is_b[hit])], ["doc_id", "members", "is_a", "is_b"])
 
-    return docs.select("doc_id", "text", bit_of("doc_id").alias("bit")).mapInArrow(
-        emit, f"doc_id {kind}, members binary")
+    return docs.select("doc_id", "text", id_bit("doc_id").alias("bit")).mapInArrow(
+        emit, f"doc_id {kind}, members binary, is_a boolean, is_b boolean")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the pairs ``a, b`` of document ids whose sets are similar enough."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(sets_of(docs, ids, width).join(ids, "doc_id", "left_semi"))
+    sets = sets_of(docs, pairs, width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,8 +154,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("one"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("two"))
+    left = sets.filter("is_a").select(F.col("doc_id").alias("a"), F.col("members").alias("one"))
+    right = sets.filter("is_b").select(F.col("doc_id").alias("b"), F.col("members").alias("two"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "one", "two")
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
@@ -189,7 +181,10 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
                                              F.col("n_set").alias("leader_size")), "leader")
                           .drop("leader"))
     alike = 100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")
-    votes = (entries.filter((F.col("first_id") != F.col("leader_id")) & alike).groupBy("first_id", "leader_id").count()
+    votes = (entries.filter((F.col("first_id") != F.col("leader_id")) & alike)
+             .groupBy("first_id", "leader_id")
+             .agg(F.count(F.lit(1)).alias("count"), F.max("size").alias("size"))
+             .filter((100 - percent) * F.col("size") < 100 * LEADER_SHARE * F.col("count"))
              .groupBy("first_id").agg(F.max_by("leader_id", "count").alias("b")))
     near = cut_lineage(similar_pairs(docs, votes.select(F.col("first_id").alias("a"), "b"),
                                      width, percent))
@@ -225,7 +220,11 @@ def remaining_pairs(entries: DataFrame, rooted: DataFrame, percent: int) -> Data
         one.join(two, (F.col("x.token") == F.col("y.token")) & (F.col("x.block") == F.col("y.block"))
                  & fits)
         .select(F.greatest("x.first_id", "y.first_id").alias("a"),
-                F.least("x.first_id", "y.first_id").alias("b")).distinct())
+                F.least("x.first_id", "y.first_id").alias("b"),
+                F.greatest("x.size", "y.size").alias("size"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+        .filter(F.col("n") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100)))
+        .select("a", "b"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
