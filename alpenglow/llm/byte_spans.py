@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alpenglow.llm.bitmaps import collect_bitmap, has_bit, id_bit, id_bitmap, sliced
 from alpenglow.llm.byte_pieces import LENGTH, pieces
 from alpenglow.llm.words import blocks
 from alpenglow.runtime import cut_lineage
@@ -52,16 +54,9 @@ def repeated_anchor_bits(docs: DataFrame) -> np.ndarray:
                     [pa.array(anchor.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int32))],
                     ["anchor", "n"])
 
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    size = 8 * 4096
-    rows = (docs.select("text").mapInArrow(anchors, "anchor long, n int")
-            .groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-            .groupBy(F.shiftright(bit, 15).alias("part"))
-            .agg(F.bitmap_construct_agg(bit % size).alias("bits")).collect())
-    bits = np.zeros(((1 << FILTER_BITS) // size, 4096), np.uint8)
-    for row in rows:
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+    repeated = (docs.select("text").mapInArrow(anchors, "anchor long, n int")
+                .groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1"))
+    return collect_bitmap(repeated, F.shiftrightunsigned("anchor", 64 - FILTER_BITS), FILTER_BITS)
 
 
 def candidate_pieces(docs: DataFrame) -> DataFrame:
@@ -73,11 +68,11 @@ def candidate_pieces(docs: DataFrame) -> DataFrame:
     marked = docs.sparkSession.sparkContext.broadcast(repeated_anchor_bits(docs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             for block in blocks(batch.column(1)):
                 found = pieces(block)
                 bit = (found.anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                hit = np.flatnonzero((marked.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+                hit = np.flatnonzero(has_bit(marked.value, bit))
                 text, start, strings, anchor, content, folded = (x[hit] for x in found)
                 order = np.lexsort((start, content, anchor, text))
                 again = np.zeros(len(hit), bool)
@@ -206,42 +201,56 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.filter("copy").select("doc_id", "start", "strings").union(shared)
 
 
+def cut_text(text: pa.Scalar, start: pa.Scalar | None, strings: pa.Scalar | None) -> tuple:
+    """Size, bytes removed, runs removed, digest and rest of a text without the marked strings."""
+    data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
+    kept, spans = data.tobytes(), 0
+    if start is not None and start.is_valid:
+        low, n = start.values.to_numpy(), strings.values.to_numpy()
+        edge = np.bincount(low, minlength=len(data) + 1) \
+            - np.bincount(low + n + LENGTH - 1, minlength=len(data) + 1)
+        gone = np.cumsum(edge)[:-1] > 0
+        kept = data[~gone].tobytes()
+        spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+    return len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every document.
 
     ``kept`` holds the remaining bytes; a cut may fall inside a character.
     """
     docs = docs.select("doc_id", "text")
-    marks = (repeated_spans(docs).groupBy("doc_id")
-             .agg(F.collect_list("start").alias("start"), F.collect_list("strings").alias("strings")))
+    marks = cut_lineage(
+        repeated_spans(docs).groupBy("doc_id")
+        .agg(F.collect_list("start").alias("start"), F.collect_list("strings").alias("strings")))
+    marked = docs.sparkSession.sparkContext.broadcast(id_bitmap(marks))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def may_be_cut(batches: Iterator[pa.RecordBatch], wanted: bool = True) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            hit = has_bit(marked.value, batch.column(2).to_numpy()) == wanted
+            yield batch.select([0, 1]).filter(pa.array(hit))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, start, strings in zip(batch.column(1), batch.column(2), batch.column(3)):
-                buffer = text.as_buffer() if text.is_valid else None
-                data = np.frombuffer(buffer, np.uint8) if buffer is not None else np.zeros(0, np.uint8)
-                if start.is_valid:
-                    low = start.values.to_numpy()
-                    edge = np.bincount(low, minlength=len(data) + 1) - np.bincount(
-                        low + strings.values.to_numpy() + LENGTH - 1, minlength=len(data) + 1)
-                    gone = np.cumsum(edge)[:-1] > 0
-                    kept = data[~gone].tobytes()
-                    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                else:
-                    kept, spans = data.tobytes(), 0
-                rows.append((len(data), len(data) - len(kept), spans,
-                             hashlib.sha256(kept).hexdigest(), kept))
-            size, removed, spans, digest, kept = zip(*rows) if rows else ((),) * 5
+        for batch in sliced(batches):
+            runs = batch.columns[2:] or [repeat(None), repeat(None)]
+            rows = [cut_text(*row) for row in zip(batch.column(1), *runs)]
+            columns = list(zip(*rows)) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(digest, pa.string()),
-                 pa.array(kept, pa.binary())],
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (
+                    pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return docs.join(marks, "doc_id", "left").select("doc_id", "text", "start", "strings").mapInArrow(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut(may_be_cut(batches, wanted=False))
+
+    out = (f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+           "kept binary")
+    tagged = docs.select("doc_id", "text", id_bit("doc_id").alias("bit"))
+    return (tagged.mapInArrow(may_be_cut, f"doc_id {kind}, text string").join(marks, "doc_id", "left")
+            .select("doc_id", "text", "start", "strings").mapInArrow(cut, out)
+            .union(tagged.mapInArrow(whole, out)))
 
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
