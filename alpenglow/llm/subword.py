@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from alpenglow.llm.bitmaps import sliced
 from alpenglow.llm.words import BYTE_CODE, blocks, mix, powers
 
 MARK = "\u2581"
@@ -259,8 +260,10 @@ class PieceTransducer:
         out = []
         for block in blocks(column, 1 << 21):
             ids, counts = self.encode_block(block.data, block.bounds)
+            missing = np.array(column.slice(block.first, len(counts)).is_null())
             out.append(pa.ListArray.from_arrays(
-                pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(ids)))
+                pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(ids),
+                mask=pa.array(missing)))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     def encode_block(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -338,32 +341,31 @@ def model_bytes(path: str) -> bytes:
 
 def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add a column of piece ids for ``text``; ``model`` is a SentencePiece model file."""
-    return _with_column(docs, model, text, ids, "array<int>", "encode")
+    return _with_columns(docs, model, [(text, ids, "array<int>", PieceTransducer.encode)])
 
 
 def decode_pieces(docs: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add a column with the text that a column of piece ids stands for."""
-    return _with_column(docs, model, ids, text, "string", "decode")
+    return _with_columns(docs, model, [(ids, text, "string", PieceTransducer.decode)])
 
 
-def _with_column(docs: DataFrame, model: str, source: str, target: str, kind: str,
-                 method: str) -> DataFrame:
+def _with_columns(docs: DataFrame, model: str, made: list[tuple]) -> DataFrame:
+    """Add columns ``(source, target, type, method)`` one after the other, in one pass."""
     shared = docs.sparkSession.sparkContext.broadcast(PieceTransducer(model_bytes(model)))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(batch.schema.get_field_index(source))
-            made = getattr(shared.value, method)(column)
-            if column.null_count and method == "encode":
-                made = pa.array([x if v else None for x, v in
-                                 zip(made.to_pylist(), column.is_valid().to_pylist())], made.type)
-            kept = [n for n in batch.schema.names if n != target]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), made],
-                                             [*kept, target])
+        for batch in sliced(batches):
+            columns = dict(zip(batch.schema.names, batch.columns))
+            for source, target, _, method in made:
+                columns[target] = method(shared.value, columns[source])
+            yield pa.RecordBatch.from_arrays([columns[n] for n in names], names)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema
-                       if f.name != target)
-    return docs.mapInArrow(convert, f"{fields}, `{target}` {kind}")
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
+    for _, target, kind, _ in made:
+        kinds.pop(target, None)
+        kinds[target] = kind
+    names = list(kinds)
+    return docs.mapInArrow(convert, ", ".join(f"`{n}` {kind}" for n, kind in kinds.items()))
 
 
 def default_model() -> str:
@@ -378,6 +380,7 @@ def document_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     """
     model = model or default_model()
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    both = decode_pieces(encode_pieces(docs, model), model, text="decoded")
+    both = _with_columns(docs, model, [("text", "ids", "array<int>", PieceTransducer.encode),
+                                       ("ids", "decoded", "string", PieceTransducer.decode)])
     return both.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
                        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
