@@ -150,8 +150,8 @@ def score_counts(scored: DataFrame, actual: str = "actual", score: str = "probab
 
 def roc_points(counts: DataFrame) -> DataFrame:
     """ROC points from :func:`score_counts`: the origin at +infinity, then one point per
-    distinct score in descending order; interior points whose step in (fp, tp) before
-    and after point the same way are dropped.  ``position`` numbers the kept points."""
+    distinct score in descending order; a score is dropped when the steps in (fp, tp) before
+    and after it are equal, unless it is the highest or lowest.  ``position`` numbers the kept points."""
     pts = counts.select(F.col("score").alias("threshold"), "tp", "fp", "n_pos", "n_neg")
     origin = counts.agg(F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg")).select(
         F.lit(float("inf")).alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
@@ -162,17 +162,19 @@ def roc_points(counts: DataFrame) -> DataFrame:
     # next-higher distinct score; lag/lead over the (small) distinct-score table
     w = Window.orderBy(F.desc("threshold"))
     pts = pts.select("*", F.lag("tp").over(w).alias("_ptp"), F.lag("fp").over(w).alias("_pfp"),
+                     F.lag("tp", 2).over(w).isNotNull().alias("_inner"),
                      F.lead("tp").over(w).alias("_ntp"), F.lead("fp").over(w).alias("_nfp"))
     d1x, d1y = F.col("fp") - F.col("_pfp"), F.col("tp") - F.col("_ptp")
     d2x, d2y = F.col("_nfp") - F.col("fp"), F.col("_ntp") - F.col("tp")
-    interior = F.col("_ptp").isNotNull() & F.col("_ntp").isNotNull()
-    collinear = interior & (d1x * d2y == d2x * d1y)
+    interior = F.col("_inner") & F.col("_ntp").isNotNull()
+    collinear = interior & (d1x == d2x) & (d1y == d2y)
     kept = pts.filter(~collinear)
     w2 = Window.orderBy(F.desc("threshold"))
+    at_origin = F.col("threshold") == float("inf")
     return kept.select(
         (F.row_number().over(w2) - 1).cast("int").alias("position"), "threshold",
-        F.when(F.col("n_neg") > 0, F.col("fp") / F.col("n_neg")).alias("fpr"),
-        F.when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos")).alias("tpr"))
+        F.when(at_origin, 0.0).when(F.col("n_neg") > 0, F.col("fp") / F.col("n_neg")).alias("fpr"),
+        F.when(at_origin, 0.0).when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos")).alias("tpr"))
 
 
 def rank_auc(counts: DataFrame) -> DataFrame:

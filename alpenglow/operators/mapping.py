@@ -15,7 +15,7 @@ NUMBER_FIELDS = ("total_medals", "gold", "silver", "bronze", "editions_attended"
 
 
 def outline_attributes(codes: DataFrame, summary: DataFrame) -> DataFrame:
-    """Every outline with its country's map fields; unmatched numbers 0, code '-', the
+    """Every outline with its country's map fields; missing numbers 0, code an em dash, the
     outline name when the country has none; ``snowfall_log`` = ln(1 + total snowfall)."""
     s = summary.select(F.col("country").alias("code"), F.col("country_name").alias("_cname"),
                        F.col("noc_code").alias("_noc"), *NUMBER_FIELDS)
@@ -24,7 +24,7 @@ def outline_attributes(codes: DataFrame, summary: DataFrame) -> DataFrame:
     out = j.select(
         "feature_id", "code", "patched",
         F.coalesce("_cname", "name").alias("country_name"),
-        F.coalesce("_noc", F.lit("-")).alias("noc_code"),
+        F.coalesce("_noc", F.lit("\u2014")).alias("noc_code"),
         *[filled[c].cast("bigint").alias(c)
           for c in ("total_medals", "gold", "silver", "bronze", "editions_attended")],
         *[filled[c].cast("double").alias(c)

@@ -58,7 +58,8 @@ class Fit:
         return len(self.names) + self.extra_params
 
     def se(self) -> np.ndarray:
-        return np.sqrt(np.maximum(np.diag(self.cov), 0.0))
+        variance = np.diag(self.cov)
+        return np.sqrt(np.where(variance >= 0, variance, np.nan))
 
 
 def design(terms: list[str], intercept: bool = True) -> Design:
@@ -403,7 +404,7 @@ def _logit_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarra
     wts = prob * (F.lit(1.0) - prob)
     cols = xs
     df = rows
-    exprs = [F.sum(ll).alias("ll"), F.max(F.abs(eta)).alias("eta_max"),
+    exprs = [F.sum(ll).alias("ll"), F.min((2 * y - 1) * eta).alias("margin"),
              F.count(F.lit(1)).alias("n")]
     exprs += [F.sum((y - prob) * c).alias(f"g{i}") for i, c in enumerate(cols)]
     for i in range(p):
@@ -415,7 +416,7 @@ def _logit_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarra
     for i in range(p):
         for j in range(i, p):
             info[i, j] = info[j, i] = r[f"h{i}_{j}"]
-    return float(r["ll"] or 0.0), grad, info, float(r["eta_max"] or 0.0), int(r["n"])
+    return float(r["ll"] or 0.0), grad, info, float(r["margin"] or 0.0), int(r["n"])
 
 
 class SeparationError(RuntimeError):
@@ -423,13 +424,14 @@ class SeparationError(RuntimeError):
 
 
 def logistic(df: DataFrame, y: str, d: Design, model: str, max_iter: int = 100,
-             tol: float = 1e-10, max_eta: float = 30.0) -> Fit:
+             tol: float = 1e-10) -> Fit:
     """Unpenalised logistic regression by Newton-Raphson; raises SeparationError when the
-    maximum does not exist."""
+    maximum does not exist: some estimate puts every row on its own side of the boundary, or
+    the steps never settle.  Extreme but valid probabilities are no reason to give up."""
     yc = F.col(y).cast("double")
     p = len(d.columns)
     beta = np.zeros(p)
-    ll, grad, info, eta_max, n = _logit_moments(df, d.columns, yc, beta)
+    ll, grad, info, margin, n = _logit_moments(df, d.columns, yc, beta)
     if n == 0:
         raise SeparationError("no rows")
     converged = False
@@ -441,13 +443,13 @@ def logistic(df: DataFrame, y: str, d: Design, model: str, max_iter: int = 100,
         t = 1.0
         while True:
             nb = beta + t * step
-            nll, ngrad, ninfo, neta, _ = _logit_moments(df, d.columns, yc, nb)
+            nll, ngrad, ninfo, nmargin, _ = _logit_moments(df, d.columns, yc, nb)
             if nll >= ll - 1e-12 * abs(ll) or t < 1e-10:
                 break
             t /= 2.0
-        beta, ll, grad, info, eta_max = nb, nll, ngrad, ninfo, neta
-        if eta_max > max_eta:
-            raise SeparationError("fitted probabilities reach 0 or 1")
+        beta, ll, grad, info, margin = nb, nll, ngrad, ninfo, nmargin
+        if margin > 0:
+            raise SeparationError("the classes are separated")
         if np.max(np.abs(t * step)) < tol:
             converged = True
             break
@@ -494,8 +496,9 @@ def breusch_pagan(df: DataFrame, fit: Fit, y: str) -> tuple[float, int, float]:
 
 
 def variance_inflation(df: DataFrame, predictors: list[str]) -> list[tuple[str, float | None]]:
-    """1 / (1 - R^2) of each predictor on the others: the diagonal of the inverse
-    correlation matrix, from one aggregate."""
+    """1 / (1 - R^2) of each predictor on the others, from one aggregate of correlations.
+
+    A predictor that the others determine has no factor; that leaves the rest unaffected."""
     k = len(predictors)
     exprs = [F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}")
              for i, a in enumerate(predictors) for j, b in enumerate(predictors) if j > i]
@@ -505,12 +508,10 @@ def variance_inflation(df: DataFrame, predictors: list[str]) -> list[tuple[str,
         for j in range(i + 1, k):
             c[i, j] = c[j, i] = r[f"c{i}_{j}"] if r[f"c{i}_{j}"] is not None else float("nan")
     out = []
-    try:
-        inv = np.linalg.inv(c)
-        diag = np.diag(inv)
-    except np.linalg.LinAlgError:
-        diag = [float("inf")] * k
-    for name, v in zip(predictors, diag):
-        ok = v is not None and math.isfinite(v) and v > 0 and 1.0 - 1.0 / v < 1.0 - 1e-12
-        out.append((name, float(v) if ok else None))
+    for i, name in enumerate(predictors):
+        others = [j for j in range(k) if j != i and np.isfinite(c[i, j])]
+        inner = c[np.ix_(others, others)]
+        known = np.isfinite(c[i]).all() and np.isfinite(inner).all()
+        r2 = float(c[i, others] @ np.linalg.pinv(inner, rcond=1e-12) @ c[i, others]) if known else 1.0
+        out.append((name, 1.0 / (1.0 - r2) if r2 < 1.0 - 1e-12 else None))
     return out

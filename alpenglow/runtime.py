@@ -49,12 +49,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer input splits than the cluster has cores.
+    """Round-robin a scan of fewer than eight input splits over the cores.
 
-    Large inputs already arrive in many splits and pass through unchanged; a small input
-    stored as one file would otherwise be parsed by a single task.
+    A small input stored as one file would otherwise be parsed by a single task.  The limit is
+    fixed, so at most seven splits ever move, however many cores there are.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < min(8, parallelism):
         return df.repartition(parallelism)
     return df

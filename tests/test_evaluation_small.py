@@ -22,12 +22,19 @@ def test_roc_known_case(spark):
     assert best["threshold"] == pytest.approx(0.8) and best["j"] == pytest.approx(0.5)
 
 
-def test_roc_drops_collinear_points(spark):
+def test_roc_drops_points_between_equal_steps(spark):
     scored = spark.createDataFrame([(1, 0.9), (1, 0.8), (1, 0.7), (0, 0.2), (0, 0.1)],
                                    "actual int, probability double")
     pts = ev.roc_points(ev.score_counts(scored)).orderBy("position").collect()
-    assert [(p["fpr"], p["tpr"]) for p in pts] == [(0, 0), (0, 1), (1, 1)]
-    assert [p["position"] for p in pts] == [0, 1, 2]
+    assert [p["threshold"] for p in pts] == [math.inf, 0.9, 0.7, 0.1]
+    assert [(p["fpr"], p["tpr"]) for p in pts] == [(0, 0), (0, pytest.approx(1 / 3)), (0, 1), (1, 1)]
+    assert [p["position"] for p in pts] == [0, 1, 2, 3]
+
+
+def test_first_roc_point_without_negatives(spark):
+    scored = spark.createDataFrame([(1, 0.9), (1, 0.4)], "actual int, probability double")
+    first = ev.roc_points(ev.score_counts(scored)).orderBy("position").first()
+    assert (first["fpr"], first["tpr"]) == (0.0, 0.0)
 
 
 def test_auc_with_ties_and_one_class(spark):

@@ -135,3 +135,19 @@ def test_distribution_tails():
     assert normal_two_sided_p(1.959964) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(7.814728, 3) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(0.0, 3) == 1.0
+
+
+def test_one_far_point_keeps_the_logit_fit(spark):
+    rows = [(float(i % 10), int((i * 7) % 10 < i % 10)) for i in range(80)] + [(200.0, 1)]
+    fit = rg.logistic(spark.createDataFrame(rows, "x double, y int"), "y", rg.design(["x"]), "G")
+    assert np.isfinite(fit.beta).all() and fit.beta[1] * 200 > 30
+    apart = spark.createDataFrame([(float(i), int(i > 4)) for i in range(10)], "x double, y int")
+    with pytest.raises(rg.SeparationError):
+        rg.logistic(apart, "y", rg.design(["x"]), "G")
+
+
+def test_collinear_pair_leaves_other_inflation_factors(spark):
+    rows = [(float(i), 2.0 * i, float((i * 7) % 11)) for i in range(30)]
+    found = dict(rg.variance_inflation(spark.createDataFrame(rows, "a double, b double, c double"),
+                                    ["a", "b", "c"]))
+    assert found["a"] is None and found["b"] is None and 1 <= found["c"] < 1.5
