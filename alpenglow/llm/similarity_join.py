@@ -34,6 +34,7 @@ RARITY_BITS = 17
 RARITY_SLICES = 16
 LEADER_SHARE = 4
 SHARED = 4
+MEMBER_BYTES = 6
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -46,6 +47,19 @@ def document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(value[low:high])
 
 
+def packed(members: np.ndarray) -> bytes:
+    """The upper ``MEMBER_BYTES`` bytes of every hash of a sorted set."""
+    return members.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :MEMBER_BYTES].tobytes()
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    """The hashes behind :func:`packed`, lower bytes zero."""
+    parts = np.frombuffer(data, np.uint8).reshape(-1, MEMBER_BYTES)
+    out = np.zeros((len(parts), 8), np.uint8)
+    out[:, :MEMBER_BYTES] = parts
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 def set_key(members: np.ndarray) -> int:
     """A 64-bit name for a set."""
     return int(mix(members).sum(dtype=np.uint64).view(np.int64))
@@ -131,7 +145,7 @@ def sets_of(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
             is_a, is_b = (has_bit(bitmap, bit) for bitmap in wanted.value)
             hit = is_a | is_b
             batch = batch.filter(pa.array(hit))
-            members = [s.tobytes() for s in document_sets(batch.column(1), width)]
+            members = [packed(s) for s in document_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(members, pa.binary()), pa.array(is_a[hit]),
                  pa.array(is_b[hit])], ["doc_id", "members", "is_a", "is_b"])
@@ -149,7 +163,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
         for batch in batches:
             keep = []
             for one, two in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
+                x, y = unpacked(one.as_buffer()), unpacked(two.as_buffer())
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -200,7 +214,11 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def remaining_pairs(entries: DataFrame, rooted: DataFrame, percent: int) -> DataFrame:
-    """Pairs from lists that still hold several components, by block of size and position bound."""
+    """Pairs from lists that still hold several components, by block of size and position bound.
+
+    Two sets share no more than their common entries plus what follows the last of these in the
+    shorter rest.  Edited copies differ in their rarest n-grams, so this settles most of them.
+    """
     placed = (entries.join(rooted.withColumnRenamed("node", "first_id"), "first_id", "left")
               .withColumn("root", F.coalesce("root", "first_id")))
     mixed = placed.groupBy("token").agg(F.min("root").alias("main"), F.max("root").alias("other")) \
@@ -211,8 +229,8 @@ def remaining_pairs(entries: DataFrame, rooted: DataFrame, percent: int) -> Data
     one = placed.filter("root <> main").alias("x")
     two = placed.withColumn("block", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1))))) \
         .alias("y")
-    overlap = (F.least("x.place", "y.place") + 1
-               + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1)
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
+    overlap = F.least("x.place", "y.place") + 1 + left
     fits = ((F.col("x.root") != F.col("y.root"))
             & ((F.col("y.root") == F.col("y.main")) | (F.col("x.first_id") < F.col("y.first_id")))
             & ((100 + percent) * overlap >= percent * (F.col("x.size") + F.col("y.size"))))
@@ -221,8 +239,11 @@ def remaining_pairs(entries: DataFrame, rooted: DataFrame, percent: int) -> Data
                  & fits)
         .select(F.greatest("x.first_id", "y.first_id").alias("a"),
                 F.least("x.first_id", "y.first_id").alias("b"),
-                F.greatest("x.size", "y.size").alias("size"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+                F.greatest("x.size", "y.size").alias("size"),
+                (F.col("x.size") + F.col("y.size")).alias("total"), left.alias("left"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
+                               F.max("total").alias("total"), F.min("left").alias("left"))
+        .filter((100 + percent) * (F.col("n") + F.col("left")) >= percent * F.col("total"))
         .filter(F.col("n") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100)))
         .select("a", "b"))
 
