@@ -258,7 +258,7 @@ class PieceTransducer:
     def encode(self, column: pa.Array) -> pa.Array:
         """Ids of every text of a string column."""
         out = []
-        for block in blocks(column, 1 << 21):
+        for block in blocks(column, 1 << 19):
             ids, counts = self.encode_block(block.data, block.bounds)
             missing = np.array(column.slice(block.first, len(counts)).is_null())
             out.append(pa.ListArray.from_arrays(
