@@ -20,6 +20,7 @@ from alpenglow.runtime import cut_lineage
 ROUNDS_PER_CHECK = 4
 MAX_ROUNDS = 10_000
 TIE_TOL = 1e-12
+LEAST_STEP = 1e-9
 SITE_SALT = 64
 
 
@@ -282,7 +283,15 @@ def betweenness(vertices: DataFrame, edges: DataFrame, cost: str = "distance",
 
     Shortest-path counts sigma are propagated forward over the tight edges and the
     dependencies delta backward; betweenness(v) = sum_s delta_s(v) / ((n - 1)(n - 2)).
+
+    Steps between vertices at the same place have no length and would let paths run in circles.
+    They get a tiny length, so of equally long paths those with the fewest such steps count.
     """
+    longest = F.greatest(F.max(cost), F.lit(1.0)) * F.lit(LEAST_STEP)
+    least, shortest = edges.agg(longest, F.min(cost)).first()
+    if shortest is not None and shortest < least:
+        edges = edges.withColumn(cost, F.greatest(F.col(cost), F.lit(least)))
+        dist = None
     if dist is None:
         dist = shortest_distances(vertices, edges, cost)
     tight = _tight(dist, edges, cost).withColumn("_src", F.lit(False))

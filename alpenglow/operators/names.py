@@ -2,23 +2,33 @@
 
 Each distinct name is tried in order: a manual override, an exact alias, an alias equal
 up to case and accents (Spark's UNICODE_CI_AI collation), then the closest alias by edit
-distance among aliases sharing a word with the name.  The word-sharing rule is the
-candidate generator of the fuzzy step: it is a join on words, so no name is ever compared
-with the whole gazetteer.
+distance, where two swapped letters count as one edit.  Names so close always share three
+letters in a row, so the fuzzy step joins on these groups and never compares a name with the
+whole gazetteer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FUZZY_SHARE = 0.2
 INSENSITIVE = "UNICODE_CI_AI"
 
 
-def _words(col: str):
-    return F.array_distinct(F.filter(F.split(F.lower(F.col(col)), r"[^\p{L}\p{N}]+"),
-                                     lambda w: F.length(w) > 2))
+def _letter_groups(col: str) -> Column:
+    """Distinct groups of three letters of a name, with a space before and after it."""
+    padded = F.concat(F.lit(" "), F.lower(F.col(col)), F.lit(" "))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(col), F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(padded, i, F.lit(3))))
+
+
+def _edits(a: str, b: str) -> Column:
+    """Edit distance of two names up to case; a swap of two letters is one edit."""
+    one, two = F.lower(a), F.lower(b)
+    distance = F.levenshtein(one, two)
+    same_letters = F.array_sort(F.split(one, "")) == F.array_sort(F.split(two, ""))
+    return F.when((distance == 2) & same_letters, F.lit(1)).otherwise(distance)
 
 
 def resolve_names(names: DataFrame, gazetteer: DataFrame, overrides: DataFrame | None = None,
@@ -45,13 +55,13 @@ def resolve_names(names: DataFrame, gazetteer: DataFrame, overrides: DataFrame |
     steps.append(ci.join(gi, "_k").select(
         "name", "code", F.lit("case_accent").alias("kind"), F.lit(0).alias("dist"),
         F.lit(2).alias("_rank"), F.col("alias").alias("_alias")))
-    nw = distinct.select("name", F.explode(_words("name")).alias("_w"))
-    gw = gz.select("alias", "code", F.explode(_words("alias")).alias("_w"))
-    pairs = nw.join(gw, "_w").select("name", "alias", "code").distinct()
-    d = F.levenshtein(F.lower("name"), F.lower("alias"))
+    nw = distinct.select("name", F.explode(_letter_groups("name")).alias("_w"))
+    gw = gz.select("alias", "code", F.explode(_letter_groups("alias")).alias("_w"))
     limit = F.greatest(F.lit(1), F.floor(F.greatest(F.length("name"), F.length("alias"))
                                          * F.lit(fuzzy_share)))
-    fuzzy = pairs.select("name", "code", "alias", d.alias("dist"), limit.alias("_lim")).filter(
+    close = F.abs(F.length("name") - F.length("alias")) <= limit
+    pairs = nw.join(gw, "_w").filter(close).select("name", "alias", "code").distinct()
+    fuzzy = pairs.select("name", "code", "alias", _edits("name", "alias").alias("dist"), limit.alias("_lim")).filter(
         F.col("dist") <= F.col("_lim"))
     steps.append(fuzzy.select("name", "code", F.lit("fuzzy").alias("kind"), "dist",
                               F.lit(3).alias("_rank"), F.col("alias").alias("_alias")))

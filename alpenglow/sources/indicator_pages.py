@@ -9,7 +9,7 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A number written as text: optional sign, digits with an optional fraction, optional
@@ -23,33 +23,37 @@ JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
 def _parts(pages: DataFrame) -> DataFrame:
-    """Page columns plus the top-level elements as raw JSON texts and the page shape."""
+    """Page columns plus the page shape and its records.
+
+    ``_records`` is NULL unless the whole body is one JSON array whose second element is a
+    non-empty array of objects; only such pages yield records.  Counting the elements of
+    ``[body]`` finds text after the JSON, which ``from_json`` alone would ignore.
+    """
+    valid = (F.trim("body") != "") & F.json_array_length(
+        F.concat(F.lit("["), F.col("body"), F.lit("]"))).eqNullSafe(F.lit(1))
     top = F.from_json("body", "array<string>", JSON_OPTIONS)
     p = pages.select("page_id", "indicator", "fetched_at", "body", top.alias("_top"))
     meta = F.from_json(F.try_element_at("_top", F.lit(1)), "map<string,string>", JSON_OPTIONS)
+    second = F.try_element_at("_top", F.lit(2))
+    records = F.when(valid & F.startswith(second, F.lit("[")),
+                     F.from_json(second, RECORDS, JSON_OPTIONS))
+    usable = (F.size("_r") > 0) & F.forall("_r", lambda r: r.isNotNull())
     return p.select(
-        "page_id", "indicator", "fetched_at", "body", "_top",
-        (F.size("_top") == 2).alias("_pair"),
-        meta.isNotNull().alias("_obj"),
+        "page_id", "indicator", "fetched_at", valid.alias("_valid"),
+        F.coalesce((F.size("_top") == 2) & meta.isNotNull(), F.lit(False)).alias("_pair"),
         F.coalesce(F.map_contains_key(meta, F.lit("message")), F.lit(False)).alias("_msg"),
-        F.try_element_at("_top", F.lit(2)).alias("_second"))
-
-
-def _records(second: Column) -> Column:
-    return F.from_json(second, RECORDS, JSON_OPTIONS)
+        records.alias("_r")).withColumn("_records", F.when(usable, F.col("_r"))).drop("_r")
 
 
 def flatten_indicator_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of every well-formed page.
+    """One row per record of every page that yields records.
 
     iso3 falls back to ``country.id`` when ``countryiso3code`` is empty or missing; the
     year is ``date`` as an integer (records with another date are dropped); the value is a
     JSON number or fully numeric text, else NULL.  Repeated fetches are all kept.
     """
-    p = _parts(pages)
-    good = p.filter(F.col("_pair") & F.col("_obj") & ~F.col("_msg"))
-    rec = good.select("page_id", "indicator", "fetched_at",
-                      F.posexplode(_records(F.col("_second"))).alias("position", "_r"))
+    rec = _parts(pages).select("page_id", "indicator", "fetched_at",
+                               F.posexplode("_records").alias("position", "_r"))
     code = F.col("_r.countryiso3code")
     iso3 = F.when(code.isNull() | (code == ""), F.col("_r.country.id")).otherwise(code)
     value_text = F.col("_r.value")
@@ -71,14 +75,9 @@ def flatten_indicator_pages(pages: DataFrame) -> DataFrame:
 
 def quarantine_indicator_pages(pages: DataFrame) -> DataFrame:
     """Pages that yield no records: 'malformed' (not valid JSON), 'error' (a message
-    object, or not a two-element array with an object first) or 'no_records' (a null or
-    empty record list)."""
-    p = _parts(pages)
-    recs = _records(F.col("_second"))
-    valid = F.try_parse_json("body").isNotNull()
-    reason = (F.when(~valid, "malformed")
-              .when(F.col("_msg") | ~F.col("_obj") | ~F.coalesce(F.col("_pair"), F.lit(False)),
-                    "error")
-              .when(recs.isNull() | (F.size(recs) == 0), "no_records"))
-    return p.select("page_id", "indicator", "fetched_at", reason.alias("reason")).filter(
-        F.col("reason").isNotNull())
+    object, or not a two-element array with an object first) or 'no_records' (anything but a
+    list of records as second element)."""
+    reason = (F.when(~F.col("_valid"), "malformed")
+              .when(F.col("_msg") | ~F.col("_pair"), "error").otherwise("no_records"))
+    return _parts(pages).filter(F.col("_records").isNull()).select(
+        "page_id", "indicator", "fetched_at", reason.alias("reason"))

@@ -124,6 +124,16 @@ def test_knn_with_few_points(spark):
     assert {(r["src"], r["dst"]) for r in e} == {("a", "b"), ("a", "c")}
 
 
+def test_betweenness_with_two_vertices_at_one_place(spark):
+    v = spark.createDataFrame([("a",), ("b",), ("s",), ("t",)], "node_id string")
+    e = spark.createDataFrame([("a", "b", 0.0), ("a", "s", 1.0), ("b", "s", 1.0),
+                               ("a", "t", 1.0), ("b", "t", 1.0)],
+                              "src string, dst string, distance double")
+    # s and t are joined by s-a-t and s-b-t; the longer s-a-b-t takes a needless step
+    got = _by_id(g.betweenness(v, e), "betweenness")
+    assert got == pytest.approx({"a": 1 / 6, "b": 1 / 6, "s": 0.0, "t": 0.0})
+
+
 def test_betweenness_brute_force_on_random_graph(spark):
     rng = np.random.default_rng(4)
     n = 9

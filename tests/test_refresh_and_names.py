@@ -52,3 +52,14 @@ def test_name_resolution_kinds_and_collisions(spark):
     assert got[3][:2] == ("SUD", "case_accent")
     assert got[5] == (None, None, False)
     assert got[6][:2] == ("WST", "override")
+
+
+def test_one_word_misspellings_resolve(spark):
+    # deliberately misspelt names
+    wrong = spark.createDataFrame([("Norwya",), ("Swedn",), ("Finlland",), ("Chad",)], "name string")
+    right = spark.createDataFrame([("Norway", "NOR"), ("Sweden", "SWE"), ("Finland", "FIN"),
+                                   ("Cuba", "CUB")], "alias string, code string")
+    got = {r["name"]: (r["resolved_code"], r["distance"])
+           for r in names.resolve_names(wrong, right).collect()}
+    assert got == {"Norwya": ("NOR", 1), "Swedn": ("SWE", 1), "Finlland": ("FIN", 1),
+                   "Chad": (None, None)}

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from alpenglow.functions.columns import cell_area_km2
 from alpenglow.operators import raster
@@ -43,6 +44,26 @@ def test_flatten_and_quarantine(api_pages):
     assert q == {2: "error", 3: "no_records", 4: "malformed", 5: "no_records"}
 
 
+@pytest.mark.parametrize(("body", "reason"), [
+    ('[{"page": 1}, [%s], 3]', None),
+    ("[null, [%s]]", None),
+    (' [{"page": 1}, [%s]] ', None),
+    ('[{"page": 1}, %s]', "no_records"),
+    ('[{"page": 1}, [%s, 5]]', "no_records"),
+    ('[{"page": 1}, [%s]] and more', "malformed"),
+    ('{"page": %s}', "error"),
+    ("[%s]", "error"),
+    ("", "malformed"),
+])
+def test_every_page_gives_records_or_a_reason(api_pages, body, reason):
+    # made-up page shapes
+    record = '{"countryiso3code": "AAA", "date": "2001", "value": 1}'
+    page = api_pages.limit(1).withColumn("body", F.lit(body.replace("%s", record)))
+    rows = indicator_pages.flatten_indicator_pages(page).count()
+    reasons = [r["reason"] for r in indicator_pages.quarantine_indicator_pages(page).collect()]
+    assert (rows, reasons) == ((1, []) if reason is None else (0, [reason]))
+
+
 # a made-up encyclopedia page: schedule table, medal table with a tie row, a three-number
 # row, a footnote mark, a totals row, then the participant list
 HTML = """<html><table class="schedule"><tr><th>Day</th><th>Gold</th></tr></table>
