@@ -36,13 +36,34 @@ def latest_records(records: DataFrame, indicators: list[str]) -> DataFrame:
 
 def gdp_raw(records: DataFrame) -> DataFrame:
     """Total GDP and GDP per head side by side; the name comes from the total-GDP record."""
-    latest = latest_records(records, [GDP, GDP_PER_HEAD])
-    total = latest.filter(F.col("indicator") == GDP).select(
-        "iso3", "year", "country_name", F.col("value").alias("gdp_usd"))
-    per_head = latest.filter(F.col("indicator") == GDP_PER_HEAD).select(
-        "iso3", "year", F.col("value").alias("gdp_per_capita_usd"))
-    j = total.join(per_head, ["iso3", "year"], "full")
-    return j.select("iso3", "country_name", "year", "gdp_usd", "gdp_per_capita_usd")
+    order = F.struct("fetched_at", "page_id", "position")
+    newest = {kind: F.max_by(F.struct("country_name", "value"),
+                             F.when(F.col("indicator") == kind, order))
+              for kind in (GDP, GDP_PER_HEAD)}
+    both = (records.filter(F.col("indicator").isin(GDP, GDP_PER_HEAD) & F.col("iso3").isNotNull())
+            .groupBy("iso3", "year")
+            .agg(newest[GDP].alias("_total"), newest[GDP_PER_HEAD].alias("_head")))
+    return both.select("iso3", "_total.country_name", "year", F.col("_total.value").alias("gdp_usd"),
+                       F.col("_head.value").alias("gdp_per_capita_usd"))
+
+
+def revision_audit(records: DataFrame) -> DataFrame:
+    """How repeated fetches changed each (indicator, iso3, year) figure.
+
+    ``value_lost`` marks figures whose newest record has no value although an earlier one had.
+    """
+    order = F.struct("fetched_at", "page_id", "position")
+    with_value = F.when(F.col("value").isNotNull(), order)
+    out = records.filter("iso3 is not null").groupBy("indicator", "iso3", "year").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count("value").alias("n_values"),
+        F.min_by("value", with_value).alias("first_value"),
+        F.max_by("value", with_value).alias("latest_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.max_by(F.struct("value"), order).alias("_newest"))
+    first, latest = F.col("first_value"), F.col("latest_value")
+    change = F.when(first != 0, 100 * (latest - first) / F.abs(first))
+    lost = F.col("_newest.value").isNull() & (F.col("n_values") > 0)
+    return out.withColumn("change_percent", change).withColumn("value_lost", lost).drop("_newest")
 
 
 def population_raw(records: DataFrame) -> DataFrame:

@@ -41,6 +41,31 @@ def participation_rollup(entries: DataFrame) -> DataFrame:
                       (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total_medals"))
 
 
+def reconcile_medals(entries: DataFrame, rollup: DataFrame, scraped: DataFrame) -> DataFrame:
+    """Medals per committee and edition by athlete entry, by event and on edition pages.
+
+    Entries count a team medal once per member, events and pages once per team; a gap between
+    these two shows a break in the medal series.
+    """
+    won = F.when(F.col("medal").isin(*MEDALS), F.struct("sport", "event", "medal"))
+    events = scope_filter(entries).groupBy(F.col("noc").alias("noc_code"), "year").agg(
+        F.count_distinct(won).alias("event_medals"))
+    by_entry = rollup.join(events, ["noc_code", "year"]).select(
+        "noc_code", "year", F.col("n_athletes").alias("entry_athletes"),
+        F.col("total_medals").alias("entry_medals"), "event_medals")
+    by_page = scraped.select("noc_code", "year", F.col("n_athletes").alias("page_athletes"),
+                             F.col("total_medals").alias("page_medals"), F.lit(True).alias("_page"))
+    gap = F.col("event_medals") - F.col("page_medals")
+    status = (F.when(F.col("_page").isNull(), "entries_only")
+              .when(F.col("event_medals").isNull(), "pages_only")
+              .when(gap == 0, "equal").otherwise("different"))
+    return by_entry.join(by_page, ["noc_code", "year"], "full").select(
+        "noc_code", "year", "entry_athletes", "entry_medals", "event_medals",
+        F.col("page_athletes").cast("bigint").alias("page_athletes"),
+        F.col("page_medals").cast("bigint").alias("page_medals"),
+        gap.cast("bigint").alias("medal_gap"), status.alias("status"))
+
+
 def match_aliases(df: DataFrame, aliases: DataFrame, name: str = "name") -> DataFrame:
     """Exact name -> committee code lookup; names without an alias are dropped."""
     a = F.broadcast(aliases.select(F.col("alias").alias(name), "noc_code"))

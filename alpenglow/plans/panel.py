@@ -16,7 +16,7 @@ from alpenglow.operators import indicators as ind
 from alpenglow.operators import participation as part
 from alpenglow.operators import names, quality, raster
 from alpenglow.runtime import cut_lineage
-from alpenglow.sources import edition_pages, grid, indicator_pages, shapes
+from alpenglow.sources import edition_pages, grid, indicator_pages, region_files, shapes
 from alpenglow.sources.tables import read_table
 
 GDP_YEARS = (1992, 2022)
@@ -217,6 +217,22 @@ def indicator_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return indicator_pages.quarantine_indicator_pages(build(spark, root).table("indicator_pages"))
 
 
+def indicator_revision_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How repeated fetches revised each yearly figure, and which figures got lost."""
+    return ind.revision_audit(build(spark, root).records)
+
+
+def noc_region_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Stored region files -> one region label per committee code."""
+    return region_files.region_lookup(build(spark, root).table("region_files"))
+
+
+def medal_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Medal counts of the athlete entries beside those of the edition pages."""
+    b = build(spark, root)
+    return part.reconcile_medals(b.table("athlete_entries"), b.rollup, b.scraped)
+
+
 def gdp_indicator_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw GDP table: latest total GDP and GDP per head per (iso3, year)."""
     return build(spark, root).gdp_raw

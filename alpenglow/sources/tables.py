@@ -51,6 +51,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("longitude", T.DoubleType()),
         T.StructField("sf", T.DoubleType()),
     ]),
+    "region_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("stored_at", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]),
     "country_shapes": T.StructType([
         T.StructField("feature_id", T.LongType()),
         T.StructField("iso_a3_eh", T.StringType()),
@@ -71,7 +76,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 # Tables whose rows are whole stored documents, parsed one row at a time.
-BLOB_TABLES = ("indicator_pages", "edition_pages")
+BLOB_TABLES = ("indicator_pages", "edition_pages", "region_files")
 
 
 def table_path(root: str, name: str) -> str:
