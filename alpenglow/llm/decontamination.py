@@ -1,7 +1,8 @@
 """Benchmark passages in training text, found by spaced seeds.
 
-A seed looks at fixed positions of a twelve-word window and ignores the others, so a passage
-with substituted words still shares seeds with its source.  The benchmark is taken in blocks of
+A seed looks at fixed positions of a short window and ignores the others, so a passage with
+substituted words still shares seeds with its source: the masks are chosen so that every way to
+change up to a fifth of 12 to 20 aligned words leaves at least one seed intact.  The benchmark is taken in blocks of
 bounded size; each block's seed table travels to the tasks, every document is read once per
 block, and each seed hit is verified by comparing words around it at the same offset.
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from alpenglow.llm.words import blocks, mix, words
 
-MASKS = ("111011001011", "110100111011", "101110110101", "111111110000")
+MASKS = ("1010100111", "1111011", "11000010111")
 SPAN = 12
 WINDOW = 20
 AGREEMENT = 0.8
@@ -33,8 +34,8 @@ FILTER_BITS = 23
 
 
 def seed_hashes(words_: np.ndarray, mask: int) -> np.ndarray:
-    """Hash of the selected positions of every window of twelve words."""
-    n = max(0, len(words_) - SPAN + 1)
+    """Hash of the selected positions of every window as long as the mask."""
+    n = max(0, len(words_) - len(MASKS[mask]) + 1)
     value = np.full(n, mask + 1, np.uint64)
     for i, used in enumerate(MASKS[mask]):
         if used == "1":
@@ -54,9 +55,10 @@ class SeedIndex:
         seeds, places = [], []
         for mask in range(len(MASKS)):
             value = seed_hashes(self.words, mask)
-            inside = np.flatnonzero(owner[:len(value)] == owner[SPAN - 1:]) if len(value) else []
+            inside = np.flatnonzero((owner[:len(value)] == owner[len(owner) - len(value):])
+                                    & (counts[owner[:len(value)]] >= SPAN))
             seeds.append(value[inside])
-            places.append(np.asarray(inside, np.int64))
+            places.append(inside)
         order = np.argsort(np.concatenate(seeds), kind="stable")
         self.seeds, self.places = np.concatenate(seeds)[order], np.concatenate(places)[order]
         self.owner = owner
@@ -67,12 +69,16 @@ class SeedIndex:
             run = self.words[self.bounds[item]:self.bounds[item + 1]]
             self.short.setdefault(len(run), {})[int(run_hashes(run, len(run))[0])] = int(item)
 
-    def hits(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of (place in ``text``, place in the items' words) that share a seed."""
+    def hits(self, text: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of (place in ``text``, place in the items' words) that share a seed.
+
+        ``owner`` tells the text of every word; a seed lies within one text.
+        """
         here, there = [], []
         for mask in range(len(MASKS)):
             value = seed_hashes(text, mask)
-            maybe = np.flatnonzero(self.filter[value >> np.uint64(64 - FILTER_BITS)])
+            maybe = np.flatnonzero(self.filter[value >> np.uint64(64 - FILTER_BITS)]
+                                   & (owner[:len(value)] == owner[len(owner) - len(value):]))
             low = np.searchsorted(self.seeds, value[maybe], "left")
             size = np.searchsorted(self.seeds, value[maybe], "right") - low
             start = np.repeat(low - np.r_[0, np.cumsum(size)[:-1]], size) if len(low) else low
@@ -107,9 +113,8 @@ def matched_items(index: SeedIndex, block_words: np.ndarray, count: np.ndarray)
     out: dict[int, dict[int, float]] = {}
     bounds = np.r_[0, np.cumsum(count)]
     owner = np.repeat(np.arange(len(count)), count)
-    here, there = index.hits(block_words)
-    within = owner[here] == owner[here + SPAN - 1]
-    aligned = np.unique(np.column_stack([owner[here], here - there, here])[within], axis=0)
+    here, there = index.hits(block_words, owner)
+    aligned = np.unique(np.column_stack([owner[here], here - there, here]), axis=0)
     there_of = aligned[:, 2] - aligned[:, 1]
     items = index.owner[there_of]
     _, first = np.unique(np.column_stack([aligned[:, 0], aligned[:, 1], items]), axis=0,
