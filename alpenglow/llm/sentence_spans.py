@@ -1,7 +1,8 @@
 """Repeated passages removed sentence by sentence.
 
 From every sentence a span starts that takes in the following sentences until it holds at least
-two sentences and ``MIN_WORDS`` words.  Span hashes are joined over the whole corpus; a span
+two sentences and ``MIN_WORDS`` words, and at every sentence such a span ends, so that a passage is
+covered up to both its edges.  A sentence of ``LONG_SENTENCE`` words is a span of its own.  Span hashes are joined over the whole corpus; a span
 whose first occurrence (smallest id, then position) lies elsewhere marks its sentences as
 covered, and covered sentences are cut from the text.  Case and spacing do not matter.
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from alpenglow.llm.words import Block, Words, blocks, mix, powers, words
 
 MIN_WORDS = 16
+LONG_SENTENCE = 50
 STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -48,19 +50,23 @@ def spans(block: Block) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))
     n, owner = len(first), found.text[first]
     word_end = np.r_[first[1:], len(found.hash)]
-    last_of_text = np.searchsorted(owner, owner, side="right")
-    after = np.searchsorted(word_end, first + MIN_WORDS) + 1
-    after = np.maximum(after, np.arange(n) + 2)
-    whole = np.flatnonzero(after <= last_of_text)
+    sentence = np.arange(n)
+    after = np.maximum(np.searchsorted(word_end, first + MIN_WORDS) + 1, sentence + 2)
+    opening = np.flatnonzero(after <= np.searchsorted(owner, owner, side="right"))
+    since = np.minimum(np.searchsorted(first, word_end - MIN_WORDS, side="right"), sentence) - 1
+    closing = np.flatnonzero(since >= np.searchsorted(owner, owner))
+    alone = np.flatnonzero(word_end - first >= LONG_SENTENCE)
+    low, high = np.divmod(np.unique(np.r_[opening * (n + 1) + after[opening],
+                                          since[closing] * (n + 1) + closing + 1,
+                                          alone * (n + 1) + alone + 1]), n + 1)
     up, down = powers(len(found.hash) + 1)
     sums = np.r_[np.uint64(0), np.cumsum(found.hash * up[:len(found.hash)], dtype=np.uint64)]
-    low, high = first[whole], word_end[after[whole] - 1]
-    value = mix((sums[high] - sums[low]) * down[low])
+    value = mix((sums[word_end[high - 1]] - sums[first[low]]) * down[first[low]])
     text_end = block.bounds[owner + 1]
     starts = found.start[first]
     same_text = np.r_[owner[1:] == owner[:-1], False]
     ends = np.where(same_text, np.r_[starts[1:], 0], text_end)
-    return owner[whole], whole, after[whole], value, np.column_stack([starts, ends])
+    return owner[low], low, high, value, np.column_stack([starts, ends])
 
 
 def span_table(docs: DataFrame) -> DataFrame:
