@@ -10,8 +10,9 @@ text) is removed; overlapping strings add up, and all are judged on the input.
    anchor into groups of bounded size.  Each group is cut into shards with a Burrows-Wheeler
    transform each, and the transforms are merged by refining their interleaving: every round
    looks four bytes further back and tells for which rows the common prefix ends there.  After
-   25 rounds, rows that are still together agree in 100 bytes.  Anchors with very many pieces are
-   dealt string by string, so no group grows with them.
+   25 rounds, rows that are still together agree in 100 bytes.
+4. Anchors with very many pieces are taken string by string: an aggregate finds where each string
+   starts first, combined before the shuffle, and a join marks the later starts.
 
 Null texts are empty.  Texts under 100 bytes stay whole, and so do rows without an id.  Ids must
 be integers; rows that share an id and differ in text are judged as one document.
@@ -151,10 +152,45 @@ def later_repeats(group: pd.DataFrame) -> pd.DataFrame:
                          "strings": np.diff(np.r_[opens, len(hits)]).astype(np.int32)})
 
 
-def piece_texts(docs: DataFrame, contested: DataFrame) -> DataFrame:
-    """Texts of contested pieces: ``key, doc_id, start, text``; crowded ones string by string."""
+def with_pieces(docs: DataFrame, contested: DataFrame) -> DataFrame:
+    """Documents that hold contested pieces, with these: ``doc_id, text, wanted``."""
+    marked = docs.sparkSession.sparkContext.broadcast(id_bitmap(contested))
+
+    def may_hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            yield batch.select([0, 1]).filter(pa.array(has_bit(marked.value, batch.column(2).to_numpy())))
+
     wanted = contested.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "strings", "crowded")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
+    return (docs.select("doc_id", "text", id_bit("doc_id").alias("bit"))
+            .mapInArrow(may_hold, "doc_id long, text string")
+            .join(wanted, "doc_id").select("doc_id", "text", "wanted"))
+
+
+def crowded_repeats(docs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Strings of crowded pieces that also start earlier: ``doc_id, start, strings``."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, marks in zip(*(c.to_pylist() for c in batch.columns)):
+                data = text.encode()
+                start = [i for m in marks for i in range(m["start"], m["start"] + m["strings"])]
+                string = [hashlib.blake2b(data[i:i + LENGTH], digest_size=16).digest() for i in start]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(string, pa.binary()), pa.array([doc_id] * len(start), pa.int64()),
+                     pa.array(start, pa.int32())], ["string", "doc_id", "start"])
+
+    strings = cut_lineage(with_pieces(docs, crowded).mapInArrow(
+        digests, "string binary, doc_id long, start int"))
+    place = F.struct("doc_id", "start")
+    first = (strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .filter("last > first").select("string", "first"))
+    return (strings.join(first, "string").filter(place > F.col("first"))
+            .select("doc_id", "start", F.lit(1).alias("strings")))
+
+
+def piece_texts(docs: DataFrame, contested: DataFrame) -> DataFrame:
+    """Texts of contested pieces: ``key, doc_id, start, text``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,20 +198,14 @@ def piece_texts(docs: DataFrame, contested: DataFrame) -> DataFrame:
                 data, rows = text.encode(), []
                 for m in marks:
                     start, n = m["start"], m["strings"]
-                    if m["crowded"]:
-                        for i in range(start, start + n):
-                            part = data[i:i + LENGTH]
-                            digest = hashlib.blake2b(part, digest_size=8).digest()
-                            rows.append((int.from_bytes(digest, "little", signed=True), i, part))
-                    else:
-                        rows.append((m["anchor"], start, data[start:start + n + LENGTH - 1]))
+                    rows.append((m["anchor"], start, data[start:start + n + LENGTH - 1]))
                 key, start, part = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key, pa.int64()), pa.array([doc_id] * len(rows), pa.int64()),
                      pa.array(start, pa.int32()), pa.array(part, pa.binary())],
                     ["key", "doc_id", "start", "text"])
 
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+    return with_pieces(docs, contested).mapInArrow(
         cut, "key long, doc_id long, start int, text binary")
 
 
@@ -194,10 +224,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                .select("anchor", (F.col("n") > CROWD).alias("crowded")))
     contested = cut_lineage(copies.filter("not copy").join(several, "anchor")
                             .select("anchor", "doc_id", "start", "strings", "crowded"))
+    crowded, contested = contested.filter("crowded"), contested.filter("not crowded")
     groups = max(1, -(-contested.count() // GROUP_PIECES))
     shared = (piece_texts(docs, contested)
               .groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
               .applyInPandas(later_repeats, "doc_id long, start int, strings int"))
+    if not crowded.isEmpty():
+        shared = shared.union(crowded_repeats(docs, crowded))
     return copies.filter("copy").select("doc_id", "start", "strings").union(shared)
 
 
