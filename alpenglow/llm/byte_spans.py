@@ -1,4 +1,4 @@
-"""Repeated byte strings removed from texts, found by merging Burrows-Wheeler transforms.
+"""Repeated byte strings removed from texts, found by hashed pieces and sorting.
 
 Every 100-byte string that also starts earlier (in a text of smaller id, or earlier in the same
 text) is removed; overlapping strings add up, and all are judged on the input.
@@ -7,10 +7,9 @@ text) is removed; overlapping strings add up, and all are judged on the input.
 2. Of equal pieces all but the first are removed whole; no text moves for that.
 3. Different pieces that share an anchor may still share strings, and a piece of periodic text
    may repeat its own.  Their texts are dealt by
-   anchor into groups of bounded size.  Each group is cut into shards with a Burrows-Wheeler
-   transform each, and the transforms are merged by refining their interleaving: every round
-   looks four bytes further back and tells for which rows the common prefix ends there.  After
-   25 rounds, rows that are still together agree in 100 bytes.
+   anchor into groups of bounded size.  All places of a group are sorted by four bytes, then
+   again by the four bytes before, and so on: after 25 rounds, rows that are still together
+   agree in 100 bytes.
 4. Anchors with very many pieces are taken string by string: an aggregate finds where each string
    starts first, combined before the shuffle, and a join marks the later starts.
 
@@ -38,7 +37,6 @@ from alpenglow.runtime import cut_lineage
 FILTER_BITS = 27
 CROWD = 2000
 GROUP_PIECES = 4000
-SHARDS = 4
 STEP = 4
 
 
@@ -90,18 +88,10 @@ def candidate_pieces(docs: DataFrame) -> DataFrame:
                                  "folded boolean, again boolean")
 
 
-def shard_transform(symbol: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Rows of one shard's transform: its text places in the order of their first symbol.
-
-    The transform itself is the symbol ``STEP`` bytes before each row's place.
-    """
-    return places[np.argsort(symbol[places], kind="stable")]
-
-
 def merged_classes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Places that agree in 100 bytes with another place, and the class of each.
 
-    Places count over the concatenated texts.  Rows leave the merge as soon as no other row
+    Places count over the concatenated texts.  Rows leave the sorting as soon as no other row
     shares their prefix, so unlike texts cost a few rounds only.
     """
     data = np.frombuffer(b"".join(texts) + b"\0" * STEP, np.uint8)
@@ -114,9 +104,7 @@ def merged_classes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         wide = (wide << np.uint32(8)) | data[i:size + i]
     symbols = np.unique(wide, return_inverse=True)[1]
     symbol = symbols.astype(np.uint16 if symbols.max(initial=0) < 1 << 16 else np.int32)
-    cuts = bounds[np.linspace(0, len(texts), SHARDS + 1).astype(int)]
-    at = np.concatenate([shard_transform(symbol, low + np.flatnonzero(left[low:high] >= STEP))
-                         for low, high in zip(cuts[:-1], cuts[1:])])
+    at = np.flatnonzero(left >= STEP)
     order = np.argsort(symbol[at], kind="stable")
     at = at[order]
     new = np.r_[True, symbol[at][1:] != symbol[at][:-1]][:len(at)]
