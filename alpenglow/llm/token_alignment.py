@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -48,10 +49,14 @@ class Side(NamedTuple):
 
 
 class Links(NamedTuple):
-    """Linked id pairs of every text: text, pair (A id above, B id below) and number of links."""
+    """A block's linked id pairs (A id above, B id below); then, text by text, places among them.
 
+    ``text``, ``at`` and ``times`` say which text holds which pair in how many links.
+    """
+
+    pairs: np.ndarray
     text: np.ndarray
-    pair: np.ndarray
+    at: np.ndarray
     times: np.ndarray
 
 
@@ -70,18 +75,17 @@ class Aligner:
     def tokens(self, texts: pa.Array) -> tuple[Side, Side]:
         """Tokens of both sides for texts with a space put in front, groups still to be found."""
         plain = texts.fill_null("").to_pylist()
-        pieces = self.b.encode(plain, num_threads=1)
-        for i, text in enumerate(plain):
-            ids = np.array(pieces[i], np.int64)
+        pieces = [np.array(ids, np.int64) for ids in self.b.encode(plain, num_threads=1)]
+        for i, (text, ids) in enumerate(zip(plain, pieces)):
             joined = self.data[ragged(self.start[ids], self.size[ids])].tobytes()
             if not text or joined != b" " + text.encode():
-                plain[i], pieces[i] = None, []
+                plain[i], pieces[i] = None, ids[:0]
         spaced = pc.binary_join_element_wise(" ", pa.array(plain, pa.string()), "")
         ids = self.a.encode(spaced)
         sides = []
         for flat, count, size in (
                 (ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy(), self.a.size),
-                (np.fromiter((i for p in pieces for i in p), np.int64), [len(p) for p in pieces], self.size)):
+                (np.concatenate([*pieces, np.zeros(0, np.int64)]), [len(p) for p in pieces], self.size)):
             sides.append(Side(flat.astype(np.int64), np.repeat(np.arange(len(plain)), count),
                               np.cumsum(size[flat]), size[flat], np.zeros(len(flat), np.int64)))
         return sides[0], sides[1]
@@ -120,16 +124,21 @@ def links(a: Side, b: Side) -> Links:
     width = np.bincount(b_group, minlength=len(text))
     partner = ragged((np.cumsum(width) - width)[a_group], width[a_group])
     owner = np.repeat(np.arange(len(a_id)), width[a_group])
-    pair, place = np.unique((a_id[owner] << ID_BITS) + b_id[partner], return_inverse=True)
-    key = text[a_group[owner]] * max(len(pair), 1) + place
-    order = np.argsort(key, kind="stable")
+    pairs, place = np.unique((a_id[owner] << ID_BITS) + b_id[partner], return_inverse=True)
+    key = text[a_group[owner]] * max(len(pairs), 1) + place
+    order = np.argsort(key)
     first = np.flatnonzero(np.diff(key[order], prepend=-1))
     times = (a_times[owner] * b_times[partner])[order]
-    at = key[order][first]
-    return Links(at // max(len(pair), 1), pair[at % max(len(pair), 1)],
+    return Links(pairs, *np.divmod(key[order][first], max(len(pairs), 1)),
                  np.add.reduceat(times, first) if len(first) else times)
 
 
+@cache
+def decimals(count: int) -> np.ndarray:
+    """The numbers below ``count`` as decimal digits, in rows of seven bytes padded with 0."""
+    return np.frombuffer(np.array([str(i) for i in range(count)], "S7").tobytes(), np.uint8).reshape(-1, 7)
+
+
 def group_digests(a: Side, b: Side, n_texts: int) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2``; empty without tokens.
 
@@ -140,8 +149,7 @@ def group_digests(a: Side, b: Side, n_texts: int) -> list[str]:
     last_a, last_b = (np.r_[np.diff(s.group) > 0, True][:len(s.id)] for s in (a, b))
     place_a = np.arange(len(a.id)) + (np.cumsum(count_b) - count_b)[a.group]
     place_b = np.arange(len(b.id)) + np.cumsum(count_a)[b.group]
-    digits = np.array([str(i) for i in range(1 + max(a.id.max(initial=0), b.id.max(initial=0)))], "S7")
-    digits = np.frombuffer(digits.tobytes(), np.uint8).reshape(-1, 7)
+    digits = decimals(1 << int(max(a.id.max(initial=1), b.id.max(initial=1))).bit_length())
     for side, place, last, sign in ((a, place_a, last_a, "|"), (b, place_b, last_b, ";")):
         cells[place, :7] = digits[side.id]
         cells[place, 7] = np.where(last, ord(sign), ord(","))
@@ -188,15 +196,15 @@ def aligned_blocks(docs: DataFrame, aligner: Aligner) -> DataFrame:
                 n = part.last - part.first
                 a, b = sent.value.align(batch.column("text").slice(part.first, n))
                 found = links(a, b)
-                pairs, at, holders = np.unique(found.pair, return_inverse=True, return_counts=True)
                 begins = np.diff(a.group, prepend=-1) > 0
                 row = {
                     "doc_id": batch.column("doc_id").slice(part.first, n).to_pylist(), "block": number,
                     "n_a": np.bincount(a.text, minlength=n), "n_b": np.bincount(b.text, minlength=n),
                     "n_groups": np.bincount(a.text[begins], minlength=n),
                     "n_links": np.bincount(found.text, found.times, n).astype(np.int64),
-                    "groups_sha256": group_digests(a, b, n), "pairs": pairs, "holders": holders,
-                    "pair_at": at, "times": found.times, "n_pairs": np.bincount(found.text, minlength=n)}
+                    "groups_sha256": group_digests(a, b, n), "pairs": found.pairs,
+                    "holders": np.bincount(found.at, minlength=len(found.pairs)), "pair_at": found.at,
+                    "times": found.times, "n_pairs": np.bincount(found.text, minlength=n)}
                 kinds = {"doc_id": pa.list_(batch.column("doc_id").type), "block": pa.int64(),
                          "groups_sha256": pa.list_(pa.string())}
                 yield pa.RecordBatch.from_arrays([pa.array([value], kinds.get(name, pa.list_(pa.int64())))
