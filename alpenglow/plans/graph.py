@@ -8,14 +8,14 @@ those stored tables, so the upstream panel plan runs once per session.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alpenglow.operators import graph as g
 from alpenglow.operators import summaries
-from alpenglow.plans.panel import build
+from alpenglow.plans.panel import PanelBuild, build
 from alpenglow.runtime import cut_lineage
 
 K_NEIGHBOURS = 5
@@ -27,13 +27,12 @@ LEADERBOARDS = [("weighted_degree", 10), ("total_medals", 10), ("betweenness", 5
 class GraphBuild:
     """Lazily computed, stored tables of one similarity graph."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, panel: PanelBuild):
+        self.panel = panel
 
     @cached_property
     def vertices(self) -> DataFrame:
-        return cut_lineage(summaries.entity_feature_summary(build(self.spark, self.root).master))
+        return cut_lineage(summaries.entity_feature_summary(self.panel.master))
 
     @cached_property
     def neighbours(self) -> DataFrame:
@@ -88,14 +87,14 @@ class GraphBuild:
             .join(self.communities.select("node_id", "community"), "node_id", "left"))
 
 
-_GRAPHS: dict[tuple[str, str], GraphBuild] = {}
+@cache
+def panel_graph(panel: PanelBuild) -> GraphBuild:
+    """The graph of one panel, each metric computed once."""
+    return GraphBuild(panel)
 
 
 def graph(spark: SparkSession, root: str) -> GraphBuild:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _GRAPHS:
-        _GRAPHS[key] = GraphBuild(spark, root)
-    return _GRAPHS[key]
+    return panel_graph(build(spark, root))
 
 
 def default_pairs(vertices: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ distributed as column expressions with the estimates as literals.
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from alpenglow.functions.columns import is_finite
 from alpenglow.operators import evaluation as ev
 from alpenglow.operators import regression as rg
-from alpenglow.plans.panel import build
+from alpenglow.plans.panel import PanelBuild, build
 from alpenglow.runtime import cut_lineage
 
 PREDICTORS = ["snowfall", "log_gdp", "log_population"]
@@ -142,14 +142,14 @@ class ModelSuite:
         return self.spark.createDataFrame(rows, FIT_SCHEMA)
 
 
-_SUITES: dict[tuple[str, str], ModelSuite] = {}
+@cache
+def panel_suite(panel: PanelBuild) -> ModelSuite:
+    """The fits on one panel, each made once."""
+    return ModelSuite(panel.spark, panel.model_frame)
 
 
 def suite(spark: SparkSession, root: str) -> ModelSuite:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _SUITES:
-        _SUITES[key] = ModelSuite(spark, build(spark, root).model_frame_stored)
-    return _SUITES[key]
+    return panel_suite(build(spark, root))
 
 
 def _design_value(fit: rg.Fit) -> F.Column:
@@ -247,15 +247,17 @@ def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, root: str, seed: int = ev.DEFAULT_SEED) -> DataFrame:
     """Seeded 80/20 split keeping the share of medal winners."""
-    s = suite(spark, root)
+    return holdout_split(suite(spark, root), seed)
+
+
+def holdout_split(s: ModelSuite, seed: int = ev.DEFAULT_SEED) -> DataFrame:
     return ev.stratified_split(s.frame, WINNER, ["country", "year"], seed=seed).select(
         "country", "year", WINNER, "split")
 
 
 class _Holdout:
-    def __init__(self, spark: SparkSession, root: str):
-        s = suite(spark, root)
-        split = stratified_holdout_split(spark, root).select("country", "year", "split")
+    def __init__(self, s: ModelSuite):
+        split = holdout_split(s).select("country", "year", "split")
         tagged = s.frame.join(split, ["country", "year"])
         self.tagged = cut_lineage(tagged)
         train = self.tagged.filter(F.col("split") == "train")
@@ -265,19 +267,14 @@ class _Holdout:
             self.fit = None
 
 
-_HOLDOUTS: dict[tuple[str, str], _Holdout] = {}
-
-
-def _holdout(spark: SparkSession, root: str) -> _Holdout:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _HOLDOUTS:
-        _HOLDOUTS[key] = _Holdout(spark, root)
-    return _HOLDOUTS[key]
+@cache
+def _holdout(s: ModelSuite) -> _Holdout:
+    return _Holdout(s)
 
 
 def holdout_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Logit refitted on the training rows, scoring the test rows at a 0.5 cut."""
-    h = _holdout(spark, root)
+    h = _holdout(suite(spark, root))
     test = h.tagged.filter(F.col("split") == "test")
     if h.fit is None:
         return spark.createDataFrame([], "country string, year int, actual int, "

@@ -1,12 +1,14 @@
 """Raw tables -> cleaned sources -> the country-by-edition master table.
 
-:class:`PanelBuild` assembles the lazy plan once per (session, root) and shares it between
-jobs; Catalyst prunes columns and pushes filters into the Parquet scans of each job.
+:class:`PanelBuild` writes each stage once as a table and hands it to the stages behind it; jobs of
+one session share it.  Stages without a table of their own stay lazy plans.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import uuid
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,10 @@ from alpenglow.functions.columns import flag, log10_positive, log1p_col, per_mil
 from alpenglow.operators import indicators as ind
 from alpenglow.operators import participation as part
 from alpenglow.operators import names, quality, raster
-from alpenglow.runtime import cut_lineage
+from alpenglow.runtime import stored_folder
 from alpenglow.sources import edition_pages, grid, indicator_pages, region_files, shapes
 from alpenglow.sources.tables import read_table
+from alpenglow.store import TableStore, folder_state
 
 GDP_YEARS = (1992, 2022)
 POPULATION_YEARS = (1992, 2024)
@@ -71,19 +74,32 @@ def model_frame_from_master(master: DataFrame) -> DataFrame:
 
 
 class PanelBuild:
-    """Lazy plan of every panel stage for one folder of raw tables."""
+    """Every panel stage for one folder of raw tables, computed when first asked for.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``resume``, a stage whose stored table is newer than those it is made from is reused.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store: TableStore | None = None,
+                 resume: bool = False):
         self.spark = spark
         self.root = root
+        self.store = store or TableStore(spark, f"{stored_folder(spark)}/panel-{uuid.uuid4().hex}")
+        self.resume = resume
+        self.drops: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def stage(self, name: str, compute: Callable[[], DataFrame], inputs: tuple[str, ...] = ()) -> DataFrame:
+        if self.resume and self.store.is_current(name, inputs):
+            return self.store.reuse(name)
+        return self.store.put(name, compute())
+
     # ---- participation -------------------------------------------------------------
     @cached_property
     def rollup(self) -> DataFrame:
-        return part.participation_rollup(self.table("athlete_entries"))
+        return self.stage("participation_raw", lambda: part.participation_rollup(
+            self.table("athlete_entries")))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -95,7 +111,8 @@ class PanelBuild:
 
     @cached_property
     def scraped(self) -> DataFrame:
-        return part.scraped_participation(self.pages, self.aliases)
+        return self.stage("scraped_participation_raw", lambda: part.scraped_participation(
+            self.pages, self.aliases))
 
     @cached_property
     def spine_rows(self) -> DataFrame:
@@ -103,7 +120,9 @@ class PanelBuild:
 
     @cached_property
     def spine(self) -> DataFrame:
-        return part.harmonised_spine(self.spine_rows)
+        rows = self.spine_rows
+        return self.stage("participation_clean", lambda: part.harmonised_spine(rows),
+                          ("participation_raw", "scraped_participation_raw"))
 
     # ---- indicators ----------------------------------------------------------------
     @cached_property
@@ -112,21 +131,29 @@ class PanelBuild:
 
     @cached_property
     def gdp_raw(self) -> DataFrame:
-        return ind.gdp_raw(self.records)
+        return self.stage("gdp_raw", lambda: ind.gdp_raw(self.records))
 
     @cached_property
     def population_raw(self) -> DataFrame:
-        return ind.population_raw(self.records)
+        return self.stage("population_raw", lambda: ind.population_raw(self.records))
+
+    def cleaned(self, source: str, raw: DataFrame, years: tuple[int, int], columns: list[str],
+                **options) -> DataFrame:
+        """A source after all cleaning filters, next to a table of the rows each filter dropped."""
+        spine, inputs = self.spine, (f"{source}_raw", "participation_clean")
+        screen = options.get("screen_aggregates", True)
+        self.drops[source] = self.stage(f"{source}_dropped", lambda: ind.attrition_counts(
+            raw, spine, *years, source=source, screen_aggregates=screen), inputs)
+        return self.stage(f"{source}_clean", lambda: ind.clean_indicator(
+            raw, spine, *years, **options).select("iso3", "country_name", "year", *columns), inputs)
 
     @cached_property
     def gdp_clean(self) -> DataFrame:
-        df = ind.clean_indicator(self.gdp_raw, self.spine, *GDP_YEARS)
-        return df.select("iso3", "country_name", "year", "gdp_usd", "gdp_per_capita_usd")
+        return self.cleaned("gdp", self.gdp_raw, GDP_YEARS, ["gdp_usd", "gdp_per_capita_usd"])
 
     @cached_property
     def population_clean(self) -> DataFrame:
-        df = ind.clean_indicator(self.population_raw, self.spine, *POPULATION_YEARS)
-        return df.select("iso3", "country_name", "year", "population_total")
+        return self.cleaned("population", self.population_raw, POPULATION_YEARS, ["population_total"])
 
     # ---- snowfall ------------------------------------------------------------------
     @cached_property
@@ -151,51 +178,55 @@ class PanelBuild:
 
     @cached_property
     def snowfall_raw(self) -> DataFrame:
-        return raster.snowfall_zonal_panel(self.grid, self.mask, self.zone_area,
-                                           self.shape_codes)
+        return self.stage("snowfall_raw", lambda: raster.snowfall_zonal_panel(
+            self.grid, self.mask, self.zone_area, self.shape_codes))
 
     @cached_property
     def snowfall_clean(self) -> DataFrame:
-        df = ind.clean_indicator(self.snowfall_raw, self.spine, *SNOWFALL_YEARS,
-                                 screen_aggregates=False, dedup_order=[F.col("feature_id")])
-        return df.select("iso3", "country_name", "year", "snowfall_km3", "snowfall_mm")
+        return self.cleaned("snowfall", self.snowfall_raw, SNOWFALL_YEARS, ["snowfall_km3", "snowfall_mm"],
+                            screen_aggregates=False, dedup_order=[F.col("feature_id")])
 
     # ---- integration ---------------------------------------------------------------
     @cached_property
     def master(self) -> DataFrame:
-        return master_table(self.spine, self.gdp_clean, self.population_clean,
-                            self.snowfall_clean)
+        parts = self.spine, self.gdp_clean, self.population_clean, self.snowfall_clean
+        return self.stage("master", lambda: master_table(*parts), (
+            "participation_clean", "gdp_clean", "population_clean", "snowfall_clean"))
 
     @cached_property
     def model_frame(self) -> DataFrame:
-        return model_frame_from_master(self.master)
-
-    @cached_property
-    def model_frame_stored(self) -> DataFrame:
-        """The modelling sample written once to the checkpoint folder for iterative fits."""
-        return cut_lineage(self.model_frame)
-
-    def attrition(self) -> DataFrame:
-        gdp = ind.attrition_counts(self.gdp_raw, self.spine, *GDP_YEARS, source="gdp")
-        pop = ind.attrition_counts(self.population_raw, self.spine, *POPULATION_YEARS,
-                                   source="population")
-        snow = ind.attrition_counts(self.snowfall_raw, self.spine, *SNOWFALL_YEARS,
-                                    source="snowfall", screen_aggregates=False)
-        cols = model_columns(self.master)
-        complete = quality.complete_condition(cols, MODEL_COLUMNS)
-        m = cols.agg(F.count(F.lit(1)).alias("b"), F.count_if(complete).alias("k")).select(
+        """The modelling sample, stored for the fits' many passes, and the count of rows it leaves out."""
+        master = self.master
+        cols = model_columns(master)
+        kept = cols.agg(F.count(F.lit(1)).alias("b"),
+                        F.count_if(quality.complete_condition(cols, MODEL_COLUMNS)).alias("k"))
+        self.drops["model"] = self.stage("model_dropped", lambda: kept.select(
             F.lit("model").alias("source"), F.lit(1).alias("step"),
             F.lit("complete_cases").alias("step_name"), F.col("b").alias("rows_before"),
-            (F.col("b") - F.col("k")).alias("dropped"), F.col("k").alias("kept"))
-        return gdp.unionByName(pop).unionByName(snow).unionByName(m)
+            (F.col("b") - F.col("k")).alias("dropped"), F.col("k").alias("kept")), ("master",))
+        return self.stage("model_frame", lambda: model_frame_from_master(master), ("master",))
+
+    @property
+    def attrition(self) -> DataFrame:
+        """Rows before, dropped and kept at each filter of the cleaners and the modelling sample."""
+        self.model_frame
+        return reduce(DataFrame.unionByName, (self.drops[s] for s in (
+            "gdp", "population", "snowfall", "model")))
+
+    @cached_property
+    def missing(self) -> DataFrame:
+        """Nulls of the joined source columns, with the countries affected."""
+        master = self.master
+        return self.stage("missing_report", lambda: quality.missing_by_entity(
+            master, SOURCE_NULL_COLUMNS), ("master",))
 
 
-_BUILDS: dict[tuple[str, str], PanelBuild] = {}
+_BUILDS: dict[tuple[str, str, str], PanelBuild] = {}
 
 
 def build(spark: SparkSession, root: str) -> PanelBuild:
-    """The shared :class:`PanelBuild` of this session and folder."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    """The shared :class:`PanelBuild` of this session and folder; changed files make a new one."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), folder_state(spark, root))
     if key not in _BUILDS:
         _BUILDS[key] = PanelBuild(spark, root)
     return _BUILDS[key]
@@ -325,8 +356,10 @@ def snowfall_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The country-by-edition master table."""
-    return build(spark, root).master
+    """The country-by-edition master table, written next to its report of missing values."""
+    b = build(spark, root)
+    b.missing
+    return b.master
 
 
 def model_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +374,7 @@ def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Nulls of the joined source columns with the countries affected."""
-    return quality.missing_by_entity(build(spark, root).master, SOURCE_NULL_COLUMNS)
+    return build(spark, root).missing
 
 
 def panel_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +388,7 @@ def panel_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_attrition_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows before, dropped and kept at each cleaning filter."""
-    return build(spark, root).attrition()
+    return build(spark, root).attrition
 
 
 def unmatched_team_names(spark: SparkSession, root: str) -> DataFrame:

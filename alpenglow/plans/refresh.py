@@ -1,105 +1,53 @@
 """Resumable end-to-end run: ingest, clean and integrate, writing every stage's table.
 
-Each stage writes one Parquet table under ``<out_dir>/<stage>``.  A stage whose table
-already carries Spark's ``_SUCCESS`` marker is not recomputed unless ``refresh`` is set,
-so a rerun after a stop resumes at the first missing table.  Tables are written in
-overwrite mode, so a stage interrupted half-way is simply written again and no rows are
-duplicated.  Later stages read the stored tables of earlier ones, which also cuts the
-lineage between stages.
+A stage is skipped when its stored table is complete and newer than the tables it is made from.  So a
+rerun after a stop goes on at the first missing table, and a stopped ``refresh`` never leaves old
+tables behind new ones: whatever lies behind a new table is computed again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from alpenglow.operators import indicators as ind
-from alpenglow.operators import participation as part
-from alpenglow.plans import panel
+from alpenglow.plans.panel import PanelBuild
 from alpenglow.runtime import checkpoint_dir
+from alpenglow.store import TableStore, folder_state
 
 OUT_DIR_CONF = "spark.alpenglow.panel.dir"
 
 
-@dataclass
-class StageResult:
-    table: str
-    status: str
-    rows: int
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 class PanelRun:
-    """One resumable run of the panel stages into ``out_dir``."""
+    """One run of all panel stages into ``out_dir``; ``refresh`` computes every stage again."""
 
     def __init__(self, spark: SparkSession, root: str, out_dir: str, refresh: bool = False):
-        self.spark = spark
-        self.root = root
-        self.out_dir = out_dir.rstrip("/")
-        self.refresh = refresh
-        self.raw = panel.PanelBuild(spark, root)
-        self.results: list[StageResult] = []
-
-    def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{self.out_dir}/{name}"
-        if self.refresh or not _exists(self.spark, path):
-            compute().write.mode("overwrite").parquet(path)
-            status = "written"
-        else:
-            status = "skipped"
-        stored = self.spark.read.parquet(path)
-        self.results.append(StageResult(name, status, stored.count()))
-        return stored
+        self.store = TableStore(spark, out_dir)
+        self.build = PanelBuild(spark, root, self.store, resume=not refresh)
 
     def run(self) -> DataFrame:
-        raw = self.raw
-        rollup = self.stage("participation_raw", lambda: raw.rollup)
-        scraped = self.stage("scraped_participation_raw", lambda: raw.scraped)
-        gdp_raw = self.stage("gdp_raw", lambda: raw.gdp_raw)
-        pop_raw = self.stage("population_raw", lambda: raw.population_raw)
-        snow_raw = self.stage("snowfall_raw", lambda: raw.snowfall_raw)
-        spine = self.stage("participation_clean", lambda: part.harmonised_spine(
-            part.spine_source_rows(rollup, scraped, raw.table("noc_crosswalk"))))
-        gdp = self.stage("gdp_clean", lambda: ind.clean_indicator(
-            gdp_raw, spine, *panel.GDP_YEARS).select(
-            "iso3", "country_name", "year", "gdp_usd", "gdp_per_capita_usd"))
-        pop = self.stage("population_clean", lambda: ind.clean_indicator(
-            pop_raw, spine, *panel.POPULATION_YEARS).select(
-            "iso3", "country_name", "year", "population_total"))
-        snow = self.stage("snowfall_clean", lambda: ind.clean_indicator(
-            snow_raw, spine, *panel.SNOWFALL_YEARS, screen_aggregates=False,
-            dedup_order=[F.col("feature_id")]).select(
-            "iso3", "country_name", "year", "snowfall_km3", "snowfall_mm"))
-        return self.stage("master", lambda: panel.master_table(spine, gdp, pop, snow))
+        """Compute or reuse every stage, store the row counts and return the master table."""
+        self.build.missing
+        self.build.attrition
+        self.store.put("row_counts", self.store.report())
+        return self.build.master
 
     def report(self) -> DataFrame:
-        """Row count and status (written or skipped) of every stage table."""
-        return self.spark.createDataFrame([(r.table, r.status, r.rows) for r in self.results],
-                                          "table string, status string, rows bigint")
+        """Status (written or skipped), rows and nulls of every stage table."""
+        return self.store.read("row_counts")
 
 
 def default_out_dir(spark: SparkSession, root: str) -> str:
-    """``spark.alpenglow.panel.dir`` if set, else a folder per input root under the
-    shared checkpoint folder, so that reruns on the same input resume."""
-    base = spark.conf.get(OUT_DIR_CONF, None)
-    if not base:
-        base = f"{checkpoint_dir(spark).rstrip('/')}/panel-run"
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/{tag}"
+    """A folder for this input under ``spark.alpenglow.panel.dir`` or the shared checkpoint folder.
+
+    Reruns on unchanged files resume there; changed files get a folder of their own.
+    """
+    base = spark.conf.get(OUT_DIR_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/panel-run"
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/{name}-{folder_state(spark, root)}"
 
 
 def panel_refresh_run(spark: SparkSession, root: str, out_dir: str | None = None,
                       refresh: bool = False) -> DataFrame:
     """Run (or resume) every stage and return the stored master table."""
-    run = PanelRun(spark, root, out_dir or default_out_dir(spark, root), refresh)
-    return run.run()
+    return PanelRun(spark, root, out_dir or default_out_dir(spark, root), refresh).run()

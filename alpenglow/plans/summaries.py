@@ -69,4 +69,4 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def snowfall_quartile_medals(spark: SparkSession, root: str) -> DataFrame:
     """Medal outcomes by snowfall quartile."""
-    return summaries.quartile_comparison(build(spark, root).model_frame_stored)
+    return summaries.quartile_comparison(build(spark, root).model_frame)

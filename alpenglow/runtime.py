@@ -34,6 +34,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored_folder(spark: SparkSession) -> str:
+    """Where this library keeps its intermediate tables, below the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/alpenglow-stored"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the reliable checkpoint folder and read it back.
 
@@ -43,7 +48,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     per-round tables instead of shuffling them.  Each call writes a new folder made for it.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/alpenglow-stored/{uuid.uuid4().hex}"
+    path = f"{stored_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -10,27 +11,47 @@ from alpenglow.plans import panel
 from alpenglow.plans.refresh import PanelRun
 
 
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def statuses(run):
+    return {r["table"]: r["status"] for r in run.report().collect()}
+
+
 def test_refresh_run_resumes_without_duplicates(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="panel-run-test-")
     first = PanelRun(spark, root, out)
     master = first.run()
-    want = sorted(map(tuple, panel.master_panel(spark, root).collect()), key=str)
-    assert sorted(map(tuple, master.collect()), key=str) == want
-    assert {r.status for r in first.results} == {"written"}
-    # a stop before the last two stages: their commit markers (made by this test's run)
-    # are missing, so a rerun writes exactly those two again
+    want = rows_of(panel.master_panel(spark, root))
+    assert rows_of(master) == want
+    assert set(statuses(first).values()) == {"written"}
+    counts = {r["table"]: r for r in first.report().collect()}
+    assert counts["master"]["rows"] == len(want)
+    assert counts["master"]["nulls"]["gdp"] == sum(r.gdp is None for r in master.collect())
+    # a stop during the last stages: their commit markers (made by this test's run) are missing
     for stage in ("snowfall_clean", "master"):
-        os.remove(os.path.join(out, stage, "_SUCCESS"))
+        for marker in glob.glob(os.path.join(out, stage, "*", "_SUCCESS")):
+            os.remove(marker)
     second = PanelRun(spark, root, out)
-    again = second.run()
-    status = {r.table: r.status for r in second.results}
-    assert status["master"] == "written" and status["snowfall_clean"] == "written"
-    assert status["participation_raw"] == "skipped"
-    assert sorted(map(tuple, again.collect()), key=str) == want
-    counts = {r.table: r.rows for r in second.results}
-    assert counts["master"] == len(want)
-    assert second.report().count() == len(second.results)
+    assert rows_of(second.run()) == want
+    again = statuses(second)
+    assert again["master"] == again["snowfall_clean"] == again["model_frame"] == "written"
+    assert again["participation_raw"] == again["gdp_clean"] == "skipped"
+
+
+def test_tables_behind_a_new_one_are_made_again(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="panel-run-test-")
+    PanelRun(spark, root, out).run()
+    stopped = PanelRun(spark, root, out, refresh=True)
+    stopped.build.gdp_raw  # a refresh that ends after one new table
+    resumed = PanelRun(spark, root, out)
+    resumed.run()
+    status = statuses(resumed)
+    assert status["gdp_raw"] == status["population_clean"] == status["participation_clean"] == "skipped"
+    assert status["gdp_clean"] == status["master"] == status["missing_report"] == "written"
 
 
 def test_name_resolution_kinds_and_collisions(spark):
