@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alpenglow.operators import mapping, summaries
-from alpenglow.plans.panel import build
-from alpenglow.sources.shapes import geojson_features, write_geojson_lines
+from alpenglow.plans.panel import PanelBuild, build
+from alpenglow.sources.shapes import geojson_features
 
 CORRELATION_COLUMNS = ["total_medals", "log_total_medals", "snowfall", "log_gdp",
                        "log_population"]
@@ -23,32 +25,32 @@ def country_map_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.country_map_summary(build(spark, root).master)
 
 
-def _attributes(spark: SparkSession, root: str) -> DataFrame:
-    b = build(spark, root)
-    return mapping.outline_attributes(b.shape_codes, summaries.country_map_summary(b.master))
+@cache
+def map_attributes(panel: PanelBuild) -> DataFrame:
+    """Every outline with its country's map fields, stored: the class breaks and the map both read it."""
+    return panel.stage("map_attributes", lambda: mapping.outline_attributes(
+        panel.shape_codes, summaries.country_map_summary(panel.master)))
 
 
 def medal_class_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Class breaks of the snowfall map."""
-    return mapping.class_breaks(_attributes(spark, root))
+    return mapping.class_breaks(map_attributes(build(spark, root)))
+
+
+def map_table(panel: PanelBuild) -> DataFrame:
+    attributes = map_attributes(panel)
+    return mapping.assign_classes(attributes, mapping.class_breaks(attributes))
 
 
 def choropleth_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per outline with its map class and tooltip fields."""
-    attrs = _attributes(spark, root)
-    return mapping.assign_classes(attrs, mapping.class_breaks(attrs))
+    return map_table(build(spark, root))
 
 
-def choropleth_geojson_export(spark: SparkSession, root: str) -> DataFrame:
+def choropleth_features(panel: PanelBuild) -> DataFrame:
     """Enriched outlines as one GeoJSON Feature string per outline."""
-    table = choropleth_table(spark, root)
-    geo = build(spark, root).shapes.select("feature_id", "geometry")
-    return geojson_features(table.join(geo, "feature_id"))
-
-
-def write_choropleth_geojson(spark: SparkSession, root: str, path: str) -> None:
-    """Write the GeoJSON features, one per line, under ``path``."""
-    write_geojson_lines(choropleth_geojson_export(spark, root), path)
+    geometry = panel.shapes.select("feature_id", "geometry")
+    return geojson_features(map_table(panel).join(geometry, "feature_id"))
 
 
 def medal_overdispersion(spark: SparkSession, root: str) -> DataFrame:

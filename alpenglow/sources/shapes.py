@@ -55,5 +55,5 @@ def geojson_features(df: DataFrame, geometry: str = "geometry", key: str = "feat
 
 
 def write_geojson_lines(features: DataFrame, path: str) -> None:
-    """Write one feature per line as text files under ``path``."""
-    features.select("feature").write.mode("overwrite").text(path)
+    """Write one feature per line as text files into the new folder ``path``."""
+    features.select("feature").write.text(path)
