@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +27,7 @@ COEF_SCHEMA = T.StructType([
     T.StructField("stars", T.StringType())])
 
 COLLINEAR_TOL = 1e-10
+FULL_LEVERAGE = 1e-10  # a row whose leverage is this close to 1 determines its own fit
 
 
 @dataclass
@@ -82,27 +84,32 @@ def add_dummies(d: Design, column: str, levels: list[str], prefix: str | None =
     return d.extend(names, cols)
 
 
-def _gram(df: DataFrame, cols: list[Column], y: Column | None = None,
-          weights: Column | None = None) -> dict:
-    """n, X'WX, X'Wy, y'Wy and sum(y) in one aggregate."""
+def _gram_sums(cols: list[Column], y: Column | None, w: Column) -> list[Column]:
+    """Sums that make up n, X'WX, X'Wy, y'Wy and sum(y)."""
     p = len(cols)
-    w = weights if weights is not None else F.lit(1.0)
     exprs = [F.count(F.lit(1)).alias("n")]
-    for i in range(p):
-        for j in range(i, p):
-            exprs.append(F.sum(w * cols[i] * cols[j]).alias(f"g{i}_{j}"))
+    exprs += [F.sum(w * cols[i] * cols[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
     if y is not None:
         exprs += [F.sum(w * cols[i] * y).alias(f"b{i}") for i in range(p)]
-        exprs.append(F.sum(w * y * y).alias("yy"))
-        exprs.append(F.sum(w * y).alias("sy"))
-    r = df.agg(*exprs).first()
+        exprs += [F.sum(w * y * y).alias("yy"), F.sum(w * y).alias("sy")]
+    return exprs
+
+
+def _gram_matrix(row: Row, p: int) -> np.ndarray:
     g = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):
-            g[i, j] = g[j, i] = r[f"g{i}_{j}"] or 0.0
-    out = {"n": int(r["n"]), "gram": g}
+            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
+    return g
+
+
+def _gram(df: DataFrame, cols: list[Column], y: Column | None = None,
+          weights: Column | None = None) -> dict:
+    """n, X'WX, X'Wy, y'Wy and sum(y) in one aggregate."""
+    r = df.agg(*_gram_sums(cols, y, weights if weights is not None else F.lit(1.0))).first()
+    out = {"n": int(r["n"]), "gram": _gram_matrix(r, len(cols))}
     if y is not None:
-        out["xy"] = np.array([r[f"b{i}"] or 0.0 for i in range(p)])
+        out["xy"] = np.array([r[f"b{i}"] or 0.0 for i in range(len(cols))])
         out["yy"] = float(r["yy"] or 0.0)
         out["sy"] = float(r["sy"] or 0.0)
     return out
@@ -188,7 +195,7 @@ def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
     one_minus_h = F.lit(1.0) - h
     wgt = F.try_divide(e * e, one_minus_h * one_minus_h)
     p = len(cols)
-    exprs = [F.sum(e * e).alias("rss"), F.count_if(one_minus_h == 0).alias("_lev1")]
+    exprs = [F.sum(e * e).alias("rss"), F.count_if(one_minus_h <= FULL_LEVERAGE).alias("_lev1")]
     for i in range(p):
         for j in range(i, p):
             exprs.append(F.sum(wgt * cols[i] * cols[j]).alias(f"m{i}_{j}"))
@@ -212,6 +219,70 @@ def ols_hc3(df: DataFrame, y: str, d: Design, model: str,
                info={"rss": rss, "tss": tss, "gram": g, "inverse": inv, "columns": cols})
 
 
+class TermTest(NamedTuple):
+    """Estimate, robust error and two-sided normal p-value of one term; None where undefined."""
+
+    estimate: float | None = None
+    std_error: float | None = None
+    p_value: float | None = None
+
+    @classmethod
+    def of(cls, estimate: float, variance: float | None) -> "TermTest":
+        if variance is None or not math.isfinite(variance):
+            return cls(float(estimate))
+        error = math.sqrt(max(variance, 0.0))
+        return cls(float(estimate), error, normal_two_sided_p(estimate / error) if error else None)
+
+
+def term_test(fit: Fit, d: Design, term: str) -> TermTest:
+    """The test of one term; undefined if the rows don't determine all coefficients of ``d``."""
+    if fit.names != d.names:
+        return TermTest()
+    at = fit.names.index(term)
+    return TermTest.of(fit.beta[at], fit.cov[at, at])
+
+
+def leave_one_group_out(df: DataFrame, group: str, y: str, d: Design, term: str
+                        ) -> dict[str, tuple[int, TermTest]]:
+    """Refit least squares without each group in turn: rows left out and the test of ``term``.
+
+    Two passes serve all refits.  The first sums X'X and X'y per group; a refit takes the sums of all
+    other groups.  The second adds up, for every refit, the HC3 variance of the term over the rows it
+    keeps, so the work is rows times groups; one row of numbers per group passes through the driver.
+    """
+    p, yc = len(d.names), F.col(y).cast("double")
+    sums = df.groupBy(F.col(group).alias("_group")).agg(*_gram_sums(d.columns, yc, F.lit(1.0))).collect()
+    if not sums:
+        return {}
+    moments = np.array([np.column_stack([_gram_matrix(r, p), [r[f"b{i}"] for i in range(p)]]) for r in sums])
+    none = np.zeros((1, p, p + 1))
+    before = np.concatenate([none, np.cumsum(moments, axis=0)[:-1]])
+    behind = np.concatenate([np.cumsum(moments[::-1], axis=0)[::-1][1:], none])
+    at, refits, found = d.names.index(term), [], {}
+    for r, rest in zip(sums, before + behind):
+        found[r["_group"]] = (r["n"], TermTest())
+        if len(independent_columns(rest[:, :p])) == p:
+            inverse = np.linalg.inv(rest[:, :p])
+            refits.append((r["_group"], (inverse @ rest[:, p]).tolist(), inverse.ravel().tolist()))
+    if not refits:
+        return found
+    refit = df.sparkSession.createDataFrame(refits, "_left_out string, _beta array<double>, _inverse array<double>")
+    rows = df.select(F.col(group).cast("string").alias("_group"), yc.alias("_y"),
+                     *[c.alias(f"_x{i}") for i, c in enumerate(d.columns)])
+    x = [F.col(f"_x{i}") for i in range(p)]
+    share = [sum((F.col("_inverse")[i * p + j] * x[j] for j in range(p)), F.lit(0.0)) for i in range(p)]
+    rows = rows.join(refit, F.col("_group") != F.col("_left_out")).select(
+        "_left_out", (F.col("_y") - sum((F.col("_beta")[i] * x[i] for i in range(p)), F.lit(0.0))).alias("_e"),
+        (F.lit(1.0) - sum((share[i] * x[i] for i in range(p)), F.lit(0.0))).alias("_free"),
+        share[at].alias("_share"))
+    variance = F.sum(F.try_divide(F.col("_e") * F.col("_share"), F.col("_free")) ** 2)
+    parts = {r["_left_out"]: r["v"] for r in rows.groupBy("_left_out").agg(
+        F.when(F.min("_free") > FULL_LEVERAGE, variance).alias("v")).collect()}
+    for name, beta, _ in refits:
+        found[name] = (found[name][0], TermTest.of(beta[at], parts.get(name)))
+    return found
+
+
 def within_transform(df: DataFrame, group: str, d: Design, y: str) -> tuple[DataFrame, Design]:
     """Subtract group means from the target and every design column, absorbing the group
     effects (Frisch-Waugh-Lovell).  Adds ``_group_size``: the absorbed dummies add

@@ -312,3 +312,39 @@ def snowfall_effect_comparison(spark: SparkSession, root: str) -> DataFrame:
     direction = F.when(est > 0, "positive").when(est < 0, "negative").otherwise("zero")
     return coef.select("model", "estimate", "p_value", "stars", direction.alias("direction"),
                        (F.col("p_value") < 0.05).alias("significant"))
+
+
+def snowfall_effect_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Model B's snowfall effect without each country in turn, against the fit on all rows."""
+    s = suite(spark, root)
+    d = rg.design(PREDICTORS)
+    full = rg.term_test(s.model_b, d, "snowfall")
+    rows = []
+    for country, (n, test) in rg.leave_one_group_out(s.frame, "country", LOG_COUNT, d, "snowfall").items():
+        known = None not in (full.estimate, full.p_value, test.estimate, test.p_value)
+        changes = known and (math.copysign(1, full.estimate) != math.copysign(1, test.estimate)
+                             or (full.p_value < 0.05) != (test.p_value < 0.05))
+        rows.append((country, n, *test, full.estimate, changes if known else None))
+    return spark.createDataFrame(rows, "country string, rows_left_out bigint, estimate double, std_error double, "
+                                       "p_value double, full_estimate double, verdict_changes boolean")
+
+
+def hypothesis_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Do snowier countries win more medals (H1), also at equal wealth and size (H2), also per head (H3)?"""
+    panel = build(spark, root)
+    s = panel_suite(panel)
+    alone, controlled = rg.design(["snowfall"]), rg.design(PREDICTORS)
+    per_head = panel.master.select("country", "year", "medals_per_million")
+    rates = s.frame.join(per_head, ["country", "year"])
+    tests = {"H1": rg.term_test(s.model_a, alone, "snowfall"),
+             "H2": rg.term_test(s.model_b, controlled, "snowfall"),
+             "H3": rg.term_test(rg.ols_hc3(rates, "medals_per_million", alone, "H3"), alone, "snowfall")}
+    rows = []
+    for name, test in tests.items():
+        supported = None if None in (test.estimate, test.p_value) else test.estimate > 0 and test.p_value < 0.05
+        if name == "H2" and supported is not None:
+            raw = tests["H1"].estimate
+            supported = None if raw is None else supported and test.estimate < raw
+        rows.append((name, *test, supported))
+    return spark.createDataFrame(rows, "hypothesis string, estimate double, std_error double, p_value double, "
+                                       "supported boolean")
