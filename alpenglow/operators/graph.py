@@ -522,142 +522,6 @@ def clustering(vertices: DataFrame, edges: DataFrame, weighted: bool = True) ->
 
 
 # ---- communities --------------------------------------------------------------------------
-GREEDY_CANDIDATES = 1
-
-
-def greedy_modularity(vertices: DataFrame, edges: DataFrame, weight: str = "weight",
-                      candidates: int = GREEDY_CANDIDATES,
-                      checkpoint_every: int = 8) -> DataFrame:
-    """Greedy agglomerative modularity communities (Clauset-Newman-Moore order).
-
-    Start from single vertices; repeatedly merge the pair of communities joined by edges
-    with the largest gain 2 (w_ab / 2W - s_a s_b / (2W)^2), ties to the pair with the
-    smallest member ids; stop when no gain is positive.  A community is named by its
-    smallest member id, so a merge folds community b into a < b.
-
-    Each round is one Spark job that returns the best pair.  With ``candidates`` > 1,
-    several merges of that sequence are made per round, with the same result as one merge
-    at a time: Spark returns the best ``candidates`` pairs, the best gains each candidate
-    would have with its neighbours once merged, and the weights among candidate ends (all
-    bounded by ``candidates``, never by the graph).  Candidates are accepted in order while
-    each beats every gain created by the merges accepted before it in the round; the first
-    one that does not ends the round.  This pays off when merges are spread out; when
-    fresh communities keep absorbing their neighbours, rounds accept one merge each and
-    the extra lookups only add cost, hence the default of 1.  Labels are relabelled through a join with the round's
-    small mapping, and the lineage is cut every few rounds.
-
-    Returns (node_id, community, community_size) with community 0 the largest, ties to
-    the smaller smallest-member id.
-    """
-    spark = vertices.sparkSession
-    e = cut_lineage(edges.select("src", "dst", F.col(weight).cast("double").alias("w"))
-                    .filter(F.col("src") != F.col("dst")))
-    total_w = e.agg(F.sum("w")).first()[0] or 0.0
-    strength = cut_lineage(
-        vertices.select("node_id").join(
-            _both_directions(e, "w").groupBy(F.col("src").alias("node_id"))
-            .agg(F.sum("w").alias("k")), "node_id", "left")
-        .select("node_id", F.coalesce("k", F.lit(0.0)).alias("k")))
-    labels = cut_lineage(vertices.select("node_id", F.col("node_id").alias("c")))
-    two_w = 2.0 * total_w
-    top_k = 2 * candidates + 1
-
-    def gain_col(w, s1, s2):
-        return F.round(F.lit(2.0) * (w / F.lit(two_w) - s1 * s2 / F.lit(two_w * two_w)), 14)
-
-    def gain(w: float, s1: float, s2: float) -> float:
-        return round(2.0 * (w / two_w - s1 * s2 / (two_w * two_w)), 14)
-
-    rounds = 0
-    while total_w > 0:
-        ls = labels.select(F.col("node_id").alias("src"), F.col("c").alias("_ca"))
-        ld = labels.select(F.col("node_id").alias("dst"), F.col("c").alias("_cb"))
-        ce = (e.join(ls, "src").join(ld, "dst")
-              .select(F.least("_ca", "_cb").alias("a"), F.greatest("_ca", "_cb").alias("b"), "w")
-              .filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("w").alias("w")))
-        st = strength.join(labels, "node_id").groupBy("c").agg(F.sum("k").alias("s"))
-        sa = st.select(F.col("c").alias("a"), F.col("s").alias("sa"))
-        sb = st.select(F.col("c").alias("b"), F.col("s").alias("sb"))
-        g = ce.join(sa, "a").join(sb, "b").withColumn(
-            "_g", gain_col(F.col("w"), F.col("sa"), F.col("sb")))
-        cands = (g.filter(F.col("_g") > 0).orderBy(F.desc("_g"), "a", "b").limit(candidates)
-                 .select("a", "b", "sa", "sb", "_g").collect())
-        if not cands:
-            break
-        if candidates == 1:
-            move = spark.createDataFrame([(cands[0]["b"], cands[0]["a"])], "c string, _to string")
-            labels = labels.join(F.broadcast(move), "c", "left").select(
-                "node_id", F.coalesce("_to", "c").alias("c"))
-            rounds += 1
-            if rounds % checkpoint_every == 0:
-                labels = cut_lineage(labels)
-            continue
-        cdf = spark.createDataFrame([(i, r["a"], r["b"], r["sa"] + r["sb"])
-                                     for i, r in enumerate(cands)],
-                                    "_p int, _a string, _b string, _s double")
-        ends = cdf.select(F.col("_a").alias("c")).union(cdf.select(F.col("_b").alias("c")))
-        # best gains of each candidate, once merged, with its neighbours
-        both = ce.select("a", "b", "w").unionByName(
-            ce.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-        near = (F.broadcast(cdf).join(both, (both.a == cdf._a) | (both.a == cdf._b))
-                .filter((F.col("b") != F.col("_a")) & (F.col("b") != F.col("_b")))
-                .groupBy("_p", "_s", F.col("b").alias("x")).agg(F.sum("w").alias("_w"))
-                .join(st.select(F.col("c").alias("x"), F.col("s").alias("_sx")), "x")
-                .withColumn("_g", gain_col(F.col("_w"), F.col("_s"), F.col("_sx"))))
-        near = near.withColumn("_r", F.row_number().over(
-            Window.partitionBy("_p").orderBy(F.desc("_g"), "x"))).filter(F.col("_r") <= top_k)
-        best_near: dict[int, list[tuple[float, str]]] = {}
-        for r in near.select("_p", "_g", "x").collect():
-            best_near.setdefault(r["_p"], []).append((r["_g"], r["x"]))
-        # weights among candidate ends, for gains between two merged candidates
-        inner = {(r["a"], r["b"]): r["w"] for r in
-                 ce.join(F.broadcast(ends.withColumnRenamed("c", "a")), "a", "left_semi")
-                 .join(F.broadcast(ends.withColumnRenamed("c", "b")), "b", "left_semi")
-                 .collect()}
-        accepted: list[int] = []
-        used: set[str] = set()
-        for i, r in enumerate(cands):
-            a, b = r["a"], r["b"]
-            if a in used or b in used:
-                continue
-            key = (-r["_g"], a, b)
-            threat = None
-            for j in accepted:
-                aj, bj = cands[j]["a"], cands[j]["b"]
-                for gx, x in sorted(best_near.get(j, []), key=lambda t: (-t[0], t[1])):
-                    if x not in used:
-                        k = (-gx, min(aj, x), max(aj, x))
-                        threat = k if threat is None or k < threat else threat
-                        break
-                for m in accepted:
-                    if m <= j:
-                        continue
-                    am, bm = cands[m]["a"], cands[m]["b"]
-                    w = sum(inner.get((min(u, v), max(u, v)), 0.0)
-                            for u in (aj, bj) for v in (am, bm))
-                    if w > 0:
-                        gm = gain(w, cands[j]["sa"] + cands[j]["sb"],
-                                  cands[m]["sa"] + cands[m]["sb"])
-                        k = (-gm, min(aj, am), max(aj, am))
-                        threat = k if threat is None or k < threat else threat
-            if threat is not None and threat < key:
-                break
-            accepted.append(i)
-            used.update((a, b))
-        move = spark.createDataFrame([(cands[i]["b"], cands[i]["a"]) for i in accepted],
-                                     "c string, _to string")
-        labels = labels.join(F.broadcast(move), "c", "left").select(
-            "node_id", F.coalesce("_to", "c").alias("c"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            labels = cut_lineage(labels)
-    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("community_size"))
-    # one row per community: a table no larger than the vertex count
-    order = Window.orderBy(F.desc("community_size"), F.asc("c"))
-    sizes = sizes.withColumn("community", (F.row_number().over(order) - 1).cast("int"))
-    return labels.join(sizes, "c").select("node_id", "community", "community_size")
-
-
 def modularity(edges: DataFrame, communities: DataFrame, weight: str = "weight") -> DataFrame:
     """sum_c (inner weight / W - (s_c / 2W)^2); NULL when W = 0."""
     e = edges.select("src", "dst", F.col(weight).cast("double").alias("w"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from alpenglow.operators import graph as g
 from alpenglow.operators import summaries
+from alpenglow.operators.communities import Merges, greedy_merges, number_communities
 from alpenglow.plans.panel import PanelBuild, build
 from alpenglow.runtime import cut_lineage
 
@@ -71,9 +72,13 @@ class GraphBuild:
     def clustering(self) -> DataFrame:
         return g.clustering(self.vertices, self.edges, weighted=True)
 
+    @cached_property
+    def merges(self) -> Merges:
+        return greedy_merges(self.vertices, self.edges)
+
     @cached_property
     def communities(self) -> DataFrame:
-        return cut_lineage(g.greedy_modularity(self.vertices, self.edges))
+        return cut_lineage(number_communities(self.merges.labels))
 
     @cached_property
     def node_metrics(self) -> DataFrame:
@@ -181,6 +186,11 @@ def greedy_communities(spark: SparkSession, root: str) -> DataFrame:
     return graph(spark, root).communities
 
 
+def greedy_merge_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The merges behind the greedy communities in order, with gain and modularity."""
+    return graph(spark, root).merges.log
+
+
 def community_modularity(spark: SparkSession, root: str) -> DataFrame:
     """Modularity of the greedy partition."""
     gb = graph(spark, root)

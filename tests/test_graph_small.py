@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from alpenglow.operators import graph as g
+from alpenglow.operators.communities import greedy_merges, number_communities
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_centralities(spark, barbell):
 
 def test_communities(spark, barbell):
     v, e = barbell
-    comm = g.greedy_modularity(v, e)
+    comm = number_communities(greedy_merges(v, e).labels)
     lab = _by_id(comm, "community")
     assert lab["n0"] == lab["n1"] == lab["n2"] == 0
     assert lab["n3"] == lab["n4"] == lab["n5"] == 1
@@ -178,15 +179,52 @@ def test_betweenness_brute_force_on_random_graph(spark):
         assert got[ids[vtx]] == pytest.approx(total / ((n - 1) * (n - 2)), abs=1e-12)
 
 
-def test_batched_greedy_rounds_equal_single_merges(spark):
+def plain_greedy(nodes, edges):
+    """Merge one best pair at a time, looking at all pairs; returns members by name and the merges."""
+    total = sum(edges.values())
+    groups = {n: {n} for n in nodes}
+
+    def between(a, b):
+        return sum(w for (x, y), w in edges.items() if (x in a and y in b) or (x in b and y in a))
+
+    def strength(a):
+        return sum(w * ((x in a) + (y in a)) for (x, y), w in edges.items())
+
+    merges = []
+    while True:
+        options = [(-round(2 * (w / (2 * total) - strength(groups[a]) * strength(groups[b]) / (2 * total) ** 2), 12),
+                    a, b) for a, b in itertools.combinations(sorted(groups), 2)
+                   if (w := between(groups[a], groups[b]))]
+        if not options or min(options)[0] >= 0:
+            return groups, merges
+        gain, a, b = min(options)
+        groups[a] |= groups.pop(b)
+        merges.append((a, b, -gain, len(groups[a])))
+
+
+@pytest.mark.parametrize("window_links", [1, 12, 40, 100_000])
+def test_merges_equal_plain_greedy_in_every_window(spark, window_links):
     rng = np.random.default_rng(9)
-    pts = rng.normal(size=(40, 3))
-    ids = [f"q{i:02d}" for i in range(len(pts))]
-    df = spark.createDataFrame([(i, *map(float, p)) for i, p in zip(ids, pts)],
-                               "node_id string, x double, y double, z double")
-    e = g.knn_graph_edges(g.exact_knn(df, "node_id", ["x", "y", "z"], 3))
-    v = df.select("node_id")
-    batched = {r["node_id"]: r["community"] for r in g.greedy_modularity(v, e, candidates=16).collect()}
-    single = {r["node_id"]: r["community"] for r in g.greedy_modularity(v, e, candidates=1).collect()}
-    assert batched == single
-    assert len(set(batched.values())) > 1
+    nodes = [f"q{i:02d}" for i in range(22)]
+    edges = {(a, b): float(rng.integers(1, 4)) for a, b in itertools.combinations(nodes[:-1], 2)
+             if rng.uniform() < (0.5 if (int(a[1:]) < 10) == (int(b[1:]) < 10) else 0.05)}
+    v = spark.createDataFrame([(n,) for n in nodes], "node_id string")
+    e = spark.createDataFrame([(*k, w) for k, w in edges.items()], "src string, dst string, weight double")
+    merges = greedy_merges(v, e, window_links=window_links)
+    log = sorted(merges.log.collect())
+    groups, expected = plain_greedy(nodes, edges)
+    assert [(r.community_a, r.community_b, r.merged_size) for r in log] == [(a, b, n) for a, b, _, n in expected]
+    assert [r.gain for r in log] == pytest.approx([gain for _, _, gain, _ in expected], abs=1e-11)
+    assert {r.node_id: r.community for r in merges.labels.collect()} == {
+        n: name for name, members in groups.items() for n in members}
+    steps = np.diff([r.modularity for r in log])
+    assert steps == pytest.approx([r.gain for r in log[1:]], abs=1e-12)
+    assert len(log) == len(nodes) - len(groups)
+    last = g.modularity(e, number_communities(merges.labels)).first()["modularity"]
+    assert log[-1].modularity == pytest.approx(last, abs=1e-12)
+
+
+def test_a_graph_without_edges_has_no_merges(spark):
+    v = spark.createDataFrame([("a",), ("b",)], "node_id string")
+    merges = greedy_merges(v, spark.createDataFrame([], "src string, dst string, weight double"))
+    assert merges.log.count() == 0 and merges.labels.count() == 2
