@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alpenglow.operators import graph as g
@@ -21,6 +21,8 @@ from alpenglow.runtime import cut_lineage
 
 K_NEIGHBOURS = 5
 FEATURES = ["avg_snowfall", "log_gdp", "log_population"]
+FIGURE_COLOURS = 8
+LABELLED_MEDALS = 5
 LEADERBOARDS = [("weighted_degree", 10), ("total_medals", 10), ("betweenness", 5),
                 ("closeness", 5), ("pagerank", 5)]
 
@@ -247,3 +249,32 @@ def degree_medal_trend(spark: SparkSession, root: str) -> DataFrame:
     m = graph(spark, root).node_metrics
     return g.linear_trend(m.select(F.col("total_medals").cast("double").alias("total_medals"),
                                    "weighted_degree"), "total_medals", "weighted_degree")
+
+
+def network_figure_data(spark: SparkSession, root: str) -> DataFrame:
+    """Node sizes, colours, labels, leaders and trend values of the network figures."""
+    leaders = centrality_leaderboards(spark, root).groupBy("node_id").agg(
+        F.collect_set("metric").alias("_leads"))
+    return figure_nodes(graph(spark, root).node_metrics, leaders, degree_medal_trend(spark, root))
+
+
+def figure_nodes(nodes: DataFrame, leaders: DataFrame, trend: DataFrame) -> DataFrame:
+    """Scale the node metrics for drawing; ``leaders`` lists the metrics that a vertex leads in.
+
+    Sizes run from 50 to 450 with the medals; only vertices of more than five medals get a label.
+    """
+    most = nodes.agg(F.max("total_medals").alias("_most"))
+    rows = nodes.join(leaders, "node_id", "left").crossJoin(most).crossJoin(trend.select("slope", "intercept"))
+    scale = F.when(F.col("_most") > 0, F.col("_most")).otherwise(1)
+
+    def leads(metric: str) -> Column:
+        return F.coalesce(F.array_contains("_leads", metric), F.lit(False))
+
+    return rows.select(
+        "node_id", "total_medals", "won_any", "weighted_degree", "betweenness", "closeness", "pagerank",
+        (F.lit(50.0) + F.lit(400.0) * F.col("total_medals") / scale).alias("node_size"),
+        (F.col("community") % FIGURE_COLOURS).cast("int").alias("colour"),
+        (F.col("total_medals") > LABELLED_MEDALS).alias("medal_label"),
+        leads("betweenness").alias("top_betweenness"), leads("closeness").alias("top_closeness"),
+        leads("pagerank").alias("top_pagerank"), leads("total_medals").alias("top_medals"),
+        (F.col("intercept") + F.col("slope") * F.col("weighted_degree")).alias("trend_medals"))
