@@ -53,6 +53,13 @@ def log1p_col(col: Column | str) -> Column:
     return F.log1p(_c(col).cast("double"))
 
 
+def correlation(a: Column | str, b: Column | str) -> Column:
+    """Pearson correlation as an aggregate; NULL when either side is constant, where ``corr`` fails."""
+    x, y = _c(a).cast("double"), _c(b).cast("double")
+    spread = F.stddev_pop(x) * F.stddev_pop(y)
+    return F.try_divide(F.covar_pop(x, y), spread)
+
+
 def per_million(count: Column | str, population: Column | str) -> Column:
     """count / population * 1e6, NULL when population is NULL or 0."""
     return F.try_divide(_c(count).cast("double"), _c(population).cast("double")) * F.lit(1e6)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from alpenglow.functions.columns import correlation
 from alpenglow.functions.stats import Z_975, chi2_sf, normal_two_sided_p
 from alpenglow.runtime import cut_lineage
 
@@ -403,6 +404,10 @@ def _nb_moments(df: DataFrame, cols: list[Column], y: Column, beta: np.ndarray,
     return float(r["ll"] + r["s_log"] - r["lfact"]), grad, hess
 
 
+class ConvergenceError(RuntimeError):
+    """A likelihood maximum was not reached within the allowed steps."""
+
+
 def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: int = 100,
                       tol: float = 1e-9) -> Fit:
     """NB2 regression (variance mu + alpha mu^2, log link) by maximum likelihood.
@@ -456,6 +461,8 @@ def negative_binomial(df: DataFrame, y: str, d: Design, model: str, max_iter: in
         if done:
             converged = True
             break
+    if not converged:
+        raise ConvergenceError(f"model {model}: no maximum after {max_iter} steps")
     cov = np.linalg.inv(-hess)
     return Fit(model, list(d.names) + ["alpha"], np.append(beta, alpha), cov, n, ll,
                extra_params=0, converged=converged)
@@ -571,7 +578,7 @@ def variance_inflation(df: DataFrame, predictors: list[str]) -> list[tuple[str,
 
     A predictor that the others determine has no factor; that leaves the rest unaffected."""
     k = len(predictors)
-    exprs = [F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}")
+    exprs = [correlation(a, b).alias(f"c{i}_{j}")
              for i, a in enumerate(predictors) for j, b in enumerate(predictors) if j > i]
     r = df.agg(*exprs).first() if exprs else None
     c = np.eye(k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alpenglow.functions.columns import flag, log10_clipped, round_half_even
+from alpenglow.functions.columns import correlation, flag, log10_clipped, round_half_even
 
 
 def _first_non_null(c: str, order):
@@ -99,8 +99,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     sds = {c: F.stddev_pop(F.col(c).cast("double")) for c in columns}
     exprs = []
     for i, (a, b) in enumerate(pairs):
-        r = F.when((sds[a] > 0) & (sds[b] > 0),
-                   F.corr(F.col(a).cast("double"), F.col(b).cast("double")))
+        r = correlation(a, b)
         if a == b:
             r = F.when(sds[a] > 0, F.lit(1.0))
         exprs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),

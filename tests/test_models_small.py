@@ -151,3 +151,9 @@ def test_collinear_pair_leaves_other_inflation_factors(spark):
     found = dict(rg.variance_inflation(spark.createDataFrame(rows, "a double, b double, c double"),
                                     ["a", "b", "c"]))
     assert found["a"] is None and found["b"] is None and 1 <= found["c"] < 1.5
+
+
+def test_a_count_fit_that_stops_early_is_an_error(spark):
+    df = spark.createDataFrame([(float(i), i * i % 7) for i in range(30)], "x double, y int")
+    with pytest.raises(rg.ConvergenceError):
+        rg.negative_binomial(df, "y", rg.design(["x"]), "T", max_iter=1)
