@@ -10,18 +10,22 @@ a lost executor never replays the whole loop.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alpenglow.runtime import cut_lineage
+from alpenglow.runtime import cut_lineage, scratch_tables
 
 ROUNDS_PER_CHECK = 4
 MAX_ROUNDS = 10_000
 TIE_TOL = 1e-12
 LEAST_STEP = 1e-9
 SITE_SALT = 64
+CELL_LEVELS = 52  # as many halvings as a double can tell apart
+BATCH_PAIRS = 10_000_000  # source-vertex pairs held at a time by the all-pairs measures
 
 
 class ConvergenceError(RuntimeError):
@@ -93,80 +97,71 @@ def exact_knn(points: DataFrame, key: str, features: list[str], k: int) -> DataF
     Returns (node_id, rank, neighbour_id, distance).  Points with equal coordinates form a
     site; only the k + 1 smallest ids of a site can ever be anybody's neighbour, so each
     site keeps those as representatives (ranked in salted sub-groups, so a site holding a
-    large share of the points is split).  Sites then search representatives in the
-    3^d grid cells around their own, with cell side h: a site is final once its
-    (k + 1)-th candidate lies within h (everything outside the cells is farther than h)
-    or every representative is a candidate; the others retry with 2h.  Each point finally
-    takes its site's list without itself.
+    large share of the points is split).  Sites then search the representatives around them
+    (see :func:`nearby`), and each point takes its site's list without itself.
     """
-    d = len(features)
-    fx = [f"_x{i}" for i in range(d)]
+    fx = [f"_x{i}" for i in range(len(features))]
     pts = points.select(F.col(key).alias("_id"), *[F.col(c).cast("double").alias(x)
                                                    for c, x in zip(features, fx)])
-    site = F.xxhash64(*[F.col(x) for x in fx])
-    pts = pts.withColumn("_site", site)
-    # representatives: k + 1 smallest ids per site, two-stage over salted sub-groups
-    salted = pts.withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(SITE_SALT)))
-    w1 = Window.partitionBy("_site", *fx, "_salt").orderBy("_id")
-    stage1 = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k + 1)
-    w2 = Window.partitionBy("_site", *fx).orderBy("_id")
-    reps = stage1.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= k + 1)
-    reps = cut_lineage(reps.select("_id", "_site", *fx))
+    pts = pts.withColumn("_site", F.xxhash64(*fx))
     sk = ["_site", *fx]
-    sites = reps.select(*sk).distinct()
-
-    bounds = reps.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.min(x).alias(f"lo{i}") for i, x in enumerate(fx)],
+    salted = pts.withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(SITE_SALT)))
+    for group in ([*sk, "_salt"], sk):
+        salted = salted.withColumn("_r", F.row_number().over(
+            Window.partitionBy(*group).orderBy("_id"))).filter(F.col("_r") <= k + 1)
+    reps = cut_lineage(salted.select("_id", *sk))
+    near = nearby(reps, sk, fx, k + 1)
+    best = near.withColumn("_rank", F.row_number().over(
+        Window.partitionBy(*sk).orderBy("_dist", "_cid"))).filter(F.col("_rank") <= k + 1)
+    own = pts.join(best, sk).filter(F.col("_id") != F.col("_cid"))
+    out = own.withColumn("rank", F.row_number().over(Window.partitionBy("_id").orderBy("_rank")))
+    return out.filter(F.col("rank") <= k).select(
+        F.col("_id").alias("node_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("_cid").alias("neighbour_id"), F.col("_dist").alias("distance"))
+
+
+def nearby(reps: DataFrame, sk: list[str], fx: list[str], wanted: int) -> DataFrame:
+    """(site, _cid, _dist): for each site, representatives that include its ``wanted`` nearest.
+
+    Cells halve from level to level.  A site measures the representatives in the smallest of its
+    cells that holds enough of them; the farthest one wanted is a radius in which all true neighbours
+    lie.  It then searches the cells around it at the finest level at which they are as wide as that
+    radius.  Cells are thus small where points are dense, and candidates grow with the points.
+    """
+    d = len(fx)
+    bounds = reps.agg(*[F.min(x).alias(f"lo{i}") for i, x in enumerate(fx)],
                       *[F.max(x).alias(f"hi{i}") for i, x in enumerate(fx)]).first()
-    n_reps = int(bounds["n"])
-    extent = max([bounds[f"hi{i}"] - bounds[f"lo{i}"] for i in range(d)] + [0.0]) if n_reps else 0.0
-    if extent <= 0:
-        extent = 1.0
-    h = extent * (float(k + 1) / max(n_reps, 1)) ** (1.0 / d) / 2.0
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
-                        for combo in _offsets(d)])
-    kk = k + 1
-    finished: DataFrame | None = None
-    pending = sites
-    while True:
-        cell = [F.floor(F.col(x) / F.lit(h)).cast("long") for x in fx]
-        rep_cells = reps.select(F.col("_id").alias("_cid"),
-                                *[F.col(x).alias(f"_c{x}") for x in fx],
-                                *[c.alias(f"_k{i}") for i, c in enumerate(cell)])
-        probe = pending.select(*sk, F.explode(offsets).alias("_o"))
-        probe = probe.select(*sk, *[(F.floor(F.col(x) / F.lit(h)).cast("long")
-                                               + F.col("_o")[i]).alias(f"_k{i}")
-                                              for i, x in enumerate(fx)])
-        cand = probe.join(rep_cells, [f"_k{i}" for i in range(d)])
-        cand = cand.select(*sk, "_cid", _distance(fx, [f"_c{x}" for x in fx]).alias("_dist"))
-        wr = Window.partitionBy(*sk).orderBy("_dist", "_cid")
-        top = cand.withColumn("_rank", F.row_number().over(wr)).filter(F.col("_rank") <= kk)
-        stat = top.groupBy(*sk).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.max("_dist").alias("_far"))
-        cnt = cand.groupBy(*sk).agg(F.count(F.lit(1)).alias("_all"))
-        stat = stat.join(cnt, sk)
-        ok = ((F.col("_n") >= kk) & (F.col("_far") <= F.lit(h))) | (F.col("_all") >= n_reps)
-        good = cut_lineage(top.join(stat.filter(ok).select(*sk), sk))
-        finished = good if finished is None else finished.unionByName(good)
-        pending = cut_lineage(pending.join(good.select(*sk).distinct(), sk, "left_anti"))
-        if pending.isEmpty():
-            break
-        h *= 2.0
-    lists = finished if finished is not None else reps.limit(0)
-    own = pts.select("_id", *sk)
-    j = own.join(lists.select(*sk, "_cid", "_dist", "_rank"), sk).filter(
-        F.col("_id") != F.col("_cid"))
-    wf = Window.partitionBy("_id").orderBy("_rank")
-    out = j.withColumn("rank", F.row_number().over(wf)).filter(F.col("rank") <= k)
-    return out.select(F.col("_id").alias("node_id"), F.col("rank").cast("int").alias("rank"),
-                      F.col("_cid").alias("neighbour_id"), F.col("_dist").alias("distance"))
-
-
-def _offsets(d: int) -> list[tuple[int, ...]]:
-    combos: list[tuple[int, ...]] = [()]
-    for _ in range(d):
-        combos = [c + (o,) for c in combos for o in (-1, 0, 1)]
-    return combos
+    low = [bounds[f"lo{i}"] or 0.0 for i in range(d)]
+    width = 2.0 * max((bounds[f"hi{i}"] or 0.0) - low[i] for i in range(d)) or 1.0
+    names = ["_level", *[f"_k{i}" for i in range(d)]]
+
+    def cells(df: DataFrame, level: Column) -> DataFrame:
+        df = df.withColumn("_level", level)
+        return df.withColumns({f"_k{i}": F.floor((F.col(x) - F.lit(low[i])) / F.lit(width)
+                                                 * F.pow(F.lit(2.0), F.col("_level")))
+                               for i, x in enumerate(fx)})
+
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(CELL_LEVELS)))
+    placed = cells(reps, every_level)
+    full = placed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= wanted)
+    finest = placed.select(*sk, *names).distinct().join(full, names).groupBy(*sk).agg(
+        F.max("_level").alias("_finest"))
+    sites = reps.select(*sk).distinct()
+    own = cells(sites.join(finest, sk), F.col("_finest")).select(*sk, *names)
+    inside = own.join(placed.select("_id", *[F.col(x).alias(f"_c{x}") for x in fx], *names), names).select(
+        *sk, _distance(fx, [f"_c{x}" for x in fx]).alias("_dist"), "_id")
+    radius = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*sk).orderBy("_dist", "_id"))).filter(
+        F.col("_r") == wanted).select(*sk, "_dist")
+    reach = F.floor(F.log2(F.lit(width) / F.col("_dist")) - F.lit(1e-9))
+    level = F.when(F.col("_dist").isNull(), 0).when(F.col("_dist") == 0, CELL_LEVELS).otherwise(
+        F.least(F.greatest(reach, F.lit(0)), F.lit(CELL_LEVELS)))
+    probes = cells(sites.join(radius, sk, "left"), level.cast("int")).withColumn(
+        "_o", F.explode(F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((-1, 0, 1), repeat=d)])))
+    probes = cut_lineage(probes.select(*sk, "_level", *[(F.col(f"_k{i}") + F.col("_o")[i]).alias(f"_k{i}")
+                                                         for i in range(d)]))
+    asked = placed.join(probes.select(*names).distinct(), names, "left_semi").select(
+        F.col("_id").alias("_cid"), *[F.col(x).alias(f"_c{x}") for x in fx], *names)
+    return probes.join(asked, names).select(*sk, "_cid", _distance(fx, [f"_c{x}" for x in fx]).alias("_dist"))
 
 
 def knn_graph_edges(neighbours: DataFrame) -> DataFrame:
@@ -202,32 +197,53 @@ def density(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 # ---- components ---------------------------------------------------------------------------
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Min-label propagation: every vertex ends with the smallest id of its component.
+def _hang(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of different vertices, each hung on its smaller one: (node, on)."""
+    return pairs.filter("node <> other").select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("on")).distinct()
 
-    Returns (node_id, component, component_size, in_largest, n_components); the largest
-    component wins ties by its smaller id.
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, on): every linked vertex below the smallest of its component, by star contraction.
+
+    Each round hangs a vertex's larger neighbours on its smallest one, then its smaller ones, which
+    about halves the depth of every tree: the rounds grow with the logarithm of the component size.
     """
-    loops = vertices.select(F.col("node_id").alias("src"), F.col("node_id").alias("dst"))
-    both = cut_lineage(_both_directions(edges).unionByName(loops))
-    labels = vertices.select("node_id", F.col("node_id").alias("label"))
+    def fingerprint(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "on"))).first())
+
+    trees = cut_lineage(_hang(edges.select(F.col("src").alias("node"), F.col("dst").alias("other"))))
+    before, now = None, fingerprint(trees)
+    while now != before:
+        both = trees.select("node", F.col("on").alias("other")).unionByName(
+            trees.select(F.col("on").alias("node"), F.col("node").alias("other")))
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+        larger = both.filter("other > node").join(least, "node")
+        trees = cut_lineage(_hang(larger.select(F.col("other").alias("node"), F.col("low").alias("other"))))
+        least = trees.groupBy("node").agg(F.min("on").alias("low"))
+        smaller = trees.join(least, "node").select(
+            F.when(F.col("on") == F.col("low"), F.col("node")).otherwise(F.col("on")).alias("node"),
+            F.col("low").alias("other"))
+        trees = cut_lineage(_hang(smaller))
+        before, now = now, fingerprint(trees)
+    return trees
 
-    def step(lab: DataFrame) -> DataFrame:
-        # self-loops keep each vertex's own label, so the state is read once per round
-        pushed = lab.select(F.col("node_id").alias("src"), "label").join(both, "src")
-        return pushed.groupBy(F.col("dst").alias("node_id")).agg(F.min("label").alias("label"))
 
-    def done(prev: DataFrame, cur: DataFrame) -> bool:
-        changed = prev.alias("p").join(cur.alias("c"), "node_id").filter(
-            F.col("p.label") != F.col("c.label"))
-        return changed.isEmpty()
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component of every vertex, named by its smallest id.
 
-    labels = _iterate(labels, step, done)
+    Returns (node_id, component, component_size, in_largest, n_components); the largest
+    component wins ties by its smaller id.
+    """
+    with scratch_tables(vertices.sparkSession) as keep:
+        roots = component_roots(edges).select(F.col("node").alias("node_id"), F.col("on").alias("_root"))
+        labels = keep(vertices.select("node_id").join(roots, "node_id", "left").select(
+            "node_id", F.coalesce("_root", "node_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     best = sizes.agg(F.min(F.struct(-F.col("component_size"), F.col("label"))).alias("_b"),
                      F.count(F.lit(1)).alias("n_components"))
     best = best.select(F.col("_b.label").alias("_largest"), "n_components")
-    j = labels.join(sizes, "label").crossJoin(F.broadcast(best))
+    j = labels.join(sizes, "label").crossJoin(best)
     return j.select("node_id", F.col("label").alias("component"), "component_size",
                     (F.col("label") == F.col("_largest")).alias("in_largest"), "n_components")
 
@@ -264,6 +280,23 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, cost: str | None =
     return out.select("s", "v", "d")
 
 
+def sum_over_sources(vertices: DataFrame, part: Callable[[DataFrame], DataFrame],
+                     batch_pairs: int = BATCH_PAIRS) -> DataFrame:
+    """Union of ``part(sources)`` over batches of source vertices.
+
+    Only what ``part`` returns is kept of a batch; its distances and other pairs are deleted before
+    the next one starts, so at most ``batch_pairs`` pairs exist at a time.
+    """
+    spark, n = vertices.sparkSession, vertices.count()
+    batches = max(1, -(-n * n // batch_pairs))
+    numbered = vertices.select("node_id", F.pmod(F.xxhash64("node_id"), F.lit(batches)).alias("_batch"))
+    parts = []
+    for batch in range(batches):
+        with scratch_tables(spark) as keep:
+            parts.append(keep(part(numbered.filter(F.col("_batch") == batch).select("node_id"))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _tight(dist: DataFrame, edges: DataFrame, cost: str) -> DataFrame:
     """Edges on some shortest path from s: d(s, u) + w(u, v) == d(s, v) (relative 1e-12)."""
     both = _both_directions(edges.select("src", "dst", F.col(cost).cast("double").alias("_w")),
@@ -278,11 +311,8 @@ def _tight(dist: DataFrame, edges: DataFrame, cost: str) -> DataFrame:
 
 
 def betweenness(vertices: DataFrame, edges: DataFrame, cost: str = "distance",
-                dist: DataFrame | None = None) -> DataFrame:
-    """Normalised shortest-path betweenness (Brandes' accumulation, as joins).
-
-    Shortest-path counts sigma are propagated forward over the tight edges and the
-    dependencies delta backward; betweenness(v) = sum_s delta_s(v) / ((n - 1)(n - 2)).
+                batch_pairs: int = BATCH_PAIRS) -> DataFrame:
+    """Normalised shortest-path betweenness: summed dependencies / ((n - 1)(n - 2)).
 
     Steps between vertices at the same place have no length and would let paths run in circles.
     They get a tiny length, so of equally long paths those with the fewest such steps count.
@@ -291,9 +321,22 @@ def betweenness(vertices: DataFrame, edges: DataFrame, cost: str = "distance",
     least, shortest = edges.agg(longest, F.min(cost)).first()
     if shortest is not None and shortest < least:
         edges = edges.withColumn(cost, F.greatest(F.col(cost), F.lit(least)))
-        dist = None
-    if dist is None:
-        dist = shortest_distances(vertices, edges, cost)
+    total = sum_over_sources(vertices, lambda sources: dependencies(vertices, edges, cost, sources), batch_pairs)
+    total = total.groupBy("node_id").agg(F.sum("_b").alias("_b"))
+    n = vertices.agg(F.count(F.lit(1)).alias("_n"))
+    j = vertices.select("node_id").join(total, "node_id", "left").crossJoin(n)
+    scale = (F.col("_n") - 1) * (F.col("_n") - 2)
+    return j.select("node_id", F.when(F.col("_n") >= 3, F.coalesce("_b", F.lit(0.0)) / scale)
+                    .otherwise(F.lit(0.0)).alias("betweenness"))
+
+
+def dependencies(vertices: DataFrame, edges: DataFrame, cost: str, sources: DataFrame) -> DataFrame:
+    """(node_id, _b): how much the shortest paths from ``sources`` depend on each vertex.
+
+    Brandes' accumulation as joins: path counts sigma are propagated forward over the tight edges
+    and the dependencies delta backward.
+    """
+    dist = shortest_distances(vertices, edges, cost, sources)
     tight = _tight(dist, edges, cost).withColumn("_src", F.lit(False))
     roots = dist.filter(F.col("s") == F.col("v")).select("s", F.col("v").alias("u"), "v",
                                                          F.lit(True).alias("_src"))
@@ -334,35 +377,31 @@ def betweenness(vertices: DataFrame, edges: DataFrame, cost: str = "distance",
             "s", "v", F.coalesce("_d", F.lit(0.0)).alias("delta"))
 
     delta = _iterate(start, delta_step, same("delta"))
-    n = vertices.agg(F.count(F.lit(1)).alias("_n"))
-    total = (delta.filter(F.col("s") != F.col("v")).groupBy(F.col("v").alias("node_id"))
-             .agg(F.sum("delta").alias("_b")))
-    j = vertices.select("node_id").join(total, "node_id", "left").crossJoin(F.broadcast(n))
-    scale = (F.col("_n") - 1) * (F.col("_n") - 2)
-    return j.select("node_id", F.when(F.col("_n") >= 3, F.coalesce("_b", F.lit(0.0)) / scale)
-                    .otherwise(F.lit(0.0)).alias("betweenness"))
+    return delta.filter(F.col("s") != F.col("v")).groupBy(F.col("v").alias("node_id")).agg(F.sum("delta").alias("_b"))
 
 
-def closeness(vertices: DataFrame, dist: DataFrame) -> DataFrame:
+def closeness(vertices: DataFrame, edges: DataFrame, cost: str = "distance",
+              batch_pairs: int = BATCH_PAIRS) -> DataFrame:
     """(r - 1) / sum(d) * (r - 1) / (n - 1) for r vertices reached (itself included)."""
     n = vertices.agg(F.count(F.lit(1)).alias("_n"))
-    per = dist.groupBy(F.col("s").alias("node_id")).agg(F.count(F.lit(1)).alias("_r"),
-                                                         F.sum("d").alias("_sum"))
-    j = vertices.select("node_id").join(per, "node_id", "left").crossJoin(F.broadcast(n))
+    per = sum_over_sources(vertices, lambda sources: shortest_distances(vertices, edges, cost, sources).groupBy(
+        F.col("s").alias("node_id")).agg(F.count(F.lit(1)).alias("_r"), F.sum("d").alias("_sum")), batch_pairs)
+    j = vertices.select("node_id").join(per, "node_id", "left").crossJoin(n)
     r1 = F.col("_r") - 1
     val = F.when((F.col("_r") > 1) & (F.col("_sum") > 0) & (F.col("_n") > 1),
                  r1 / F.col("_sum") * r1 / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return j.select("node_id", val.alias("closeness"))
 
 
-def hop_path_summary(vertices: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
+def hop_path_summary(vertices: DataFrame, edges: DataFrame, components: DataFrame,
+                     batch_pairs: int = BATCH_PAIRS) -> DataFrame:
     """Diameter and mean shortest-path length in hops on the largest component."""
-    inside = components.filter("in_largest").select("node_id")
+    inside = cut_lineage(components.filter("in_largest").select("node_id"))
     sub_e = (edges.join(inside.withColumnRenamed("node_id", "src"), "src", "left_semi")
              .join(inside.withColumnRenamed("node_id", "dst"), "dst", "left_semi"))
-    dist = shortest_distances(inside, sub_e, cost=None)
-    stats = dist.filter(F.col("s") != F.col("v")).agg(
-        F.max("d").alias("_dia"), F.avg("d").alias("_mean"))
+    parts = sum_over_sources(inside, lambda sources: shortest_distances(inside, sub_e, None, sources).filter(
+        "s <> v").agg(F.max("d").alias("_dia"), F.sum("d").alias("_sum"), F.count("d").alias("_pairs")), batch_pairs)
+    stats = parts.agg(F.max("_dia").alias("_dia"), F.try_divide(F.sum("_sum"), F.sum("_pairs")).alias("_mean"))
     meta = components.agg(F.first("n_components").alias("_k"),
                           F.count_if("in_largest").alias("n_nodes"))
     j = meta.crossJoin(stats)

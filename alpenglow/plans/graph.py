@@ -46,10 +46,6 @@ class GraphBuild:
     def edges(self) -> DataFrame:
         return cut_lineage(g.knn_graph_edges(self.neighbours))
 
-    @cached_property
-    def distances(self) -> DataFrame:
-        return g.shortest_distances(self.vertices, self.edges, "distance")
-
     @cached_property
     def components(self) -> DataFrame:
         return cut_lineage(g.connected_components(self.vertices, self.edges))
@@ -60,11 +56,11 @@ class GraphBuild:
 
     @cached_property
     def betweenness(self) -> DataFrame:
-        return cut_lineage(g.betweenness(self.vertices, self.edges, "distance", self.distances))
+        return cut_lineage(g.betweenness(self.vertices, self.edges))
 
     @cached_property
     def closeness(self) -> DataFrame:
-        return g.closeness(self.vertices, self.distances)
+        return cut_lineage(g.closeness(self.vertices, self.edges))
 
     @cached_property
     def pagerank(self) -> DataFrame:

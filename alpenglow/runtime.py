@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 _LOCAL_FOLDERS: dict[str, str] = {}
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,7 +40,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def stored_folder(spark: SparkSession) -> str:
     """Where this library keeps its intermediate tables, below the checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/alpenglow-stored"
+    return _SCRATCH.get() or f"{checkpoint_dir(spark).rstrip('/')}/alpenglow-stored"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete, at the end, the intermediate tables that the block stores.
+
+    Results outlive the block if they are stored by the function it yields.
+    """
+    outer, folder = _SCRATCH.get(), f"{stored_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame) -> DataFrame:
+        inner = _SCRATCH.set(outer)
+        try:
+            return cut_lineage(df)
+        finally:
+            _SCRATCH.reset(inner)
+
+    token = _SCRATCH.set(folder)
+    try:
+        yield keep
+    finally:
+        _SCRATCH.reset(token)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

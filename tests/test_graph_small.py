@@ -49,11 +49,10 @@ def test_clustering(spark, barbell):
 
 def test_centralities(spark, barbell):
     v, e = barbell
-    dist = g.shortest_distances(v, e)
-    b = _by_id(g.betweenness(v, e, dist=dist), "betweenness")
+    b = _by_id(g.betweenness(v, e), "betweenness")
     assert b["n2"] == pytest.approx(0.6) and b["n3"] == pytest.approx(0.6)
     assert b["n0"] == pytest.approx(0.0)
-    c = _by_id(g.closeness(v, dist), "closeness")
+    c = _by_id(g.closeness(v, e), "closeness")
     assert c["n2"] == pytest.approx(5 / 7) and c["n0"] == pytest.approx(0.5)
     pr = _by_id(g.pagerank(v, e), "pagerank")
     assert pr["n2"] == pytest.approx(0.208029, abs=1e-6)
@@ -116,6 +115,43 @@ def test_exact_knn_matches_brute_force(spark):
             assert got[(a, rank)][1] == pytest.approx(dist, abs=1e-12)
 
 
+def test_a_tight_cluster_with_one_far_point_makes_few_candidates(spark):
+    rng = np.random.default_rng(2)
+    pts = np.vstack([rng.normal(size=(1500, 3)) * 1e-6, [[1e6, 0, 0]], [[1e6 + 1, 0, 0]]])
+    df = spark.createDataFrame([(f"p{i:04d}", i, *map(float, p)) for i, p in enumerate(pts)],
+                               "_id string, _site long, _x0 double, _x1 double, _x2 double")
+    found = g.nearby(df, ["_site", "_x0", "_x1", "_x2"], ["_x0", "_x1", "_x2"], 6)
+    counts = {r["_site"]: r["count"] for r in found.groupBy("_site").count().collect()}
+    assert len(counts) == len(pts) and min(counts.values()) >= 6
+    assert sum(counts.values()) < 400 * len(pts)  # all pairs would be 1,500 per point
+    near = g.exact_knn(df.withColumnRenamed("_id", "node_id").drop("_site"), "node_id", ["_x0", "_x1", "_x2"], 5)
+    far = near.filter("node_id = 'p1500' and rank = 1").first()
+    assert (far["neighbour_id"], far["distance"]) == ("p1501", 1.0)
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    n, stored = 10_000, []
+    ids = np.random.default_rng(1).permutation(n)
+    edges = spark.createDataFrame([(f"{a:05d}", f"{b:05d}") for a, b in zip(ids, ids[1:])], "src string, dst string")
+    monkeypatch.setattr(g, "cut_lineage", lambda df, store=g.cut_lineage: (stored.append(1), store(df))[1])
+    roots = g.component_roots(edges)
+    assert roots.count() == n - 1 and [r[0] for r in roots.select("on").distinct().collect()] == ["00000"]
+    assert len(stored) <= 2 * 16
+
+
+def test_batches_of_sources_add_up(spark):
+    rng = np.random.default_rng(6)
+    v = spark.createDataFrame([(f"v{i}",) for i in range(8)], "node_id string")
+    e = spark.createDataFrame([(f"v{a}", f"v{b}", float(rng.integers(1, 4))) for a, b in
+                               itertools.combinations(range(7), 2) if rng.uniform() < 0.5],
+                              "src string, dst string, distance double")
+    assert _by_id(g.closeness(v, e, batch_pairs=20), "closeness") == pytest.approx(_by_id(g.closeness(v, e), "closeness"))
+    assert _by_id(g.betweenness(v, e, batch_pairs=20), "betweenness") == pytest.approx(
+        _by_id(g.betweenness(v, e), "betweenness"))
+    parts = g.connected_components(v, e)
+    assert g.hop_path_summary(v, e, parts, batch_pairs=20).first() == g.hop_path_summary(v, e, parts).first()
+
+
 def test_knn_with_few_points(spark):
     df = spark.createDataFrame([("a", 0.0, 0.0, 0.0), ("b", 1.0, 0.0, 0.0), ("c", 0.0, 2.0, 0.0)],
                                "node_id string, x double, y double, z double")
