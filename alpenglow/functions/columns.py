@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,15 +92,37 @@ def distance_to_similarity(distance: Column | str) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + _c(distance))
 
 
+def _named_characters() -> str:
+    """JSON of all named character references of HTML and of the numbers that stand for Windows-1252."""
+    names = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+    return json.dumps(names | {f"#{i}": text for i in range(128, 160)
+                               if (text := bytes([i]).decode("cp1252", "ignore"))})
+
+
+def decode_references(col: Column | str) -> Column:
+    """Replace HTML character references (``&name;``, ``&#233;``, ``&#xE9;``) by their characters.
+
+    References that name no character stay as they are.
+    """
+    names = F.from_json(F.lit(_named_characters()), "map<string,string>")
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);", 1)
+        number = F.when(name.rlike("^#[0-9]"), F.substring(name, 2, 7).try_cast("int")).when(
+            name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10).try_cast("int"))
+        valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        text = F.coalesce(F.try_element_at(names, name), F.when(valid, F.decode(
+            F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")))
+        return F.when((name == "") | text.isNull(), part).otherwise(
+            F.concat(text, F.substring(part, F.length(name) + 3, F.length(part))))
+
+    parts = F.transform(F.split(_c(col), "(?=&)"), decoded)
+    return F.when(F.contains(_c(col), F.lit("&")), F.array_join(parts, "")).otherwise(_c(col))
+
+
 def strip_tags(col: Column | str) -> Column:
-    """Drop HTML tags and decode the handful of named entities pages use."""
-    c = F.regexp_replace(_c(col), r"<[^>]*>", "")
-    c = F.replace(c, F.lit("&nbsp;"), F.lit("\u00a0"))
-    c = F.replace(c, F.lit("&lt;"), F.lit("<"))
-    c = F.replace(c, F.lit("&gt;"), F.lit(">"))
-    c = F.replace(c, F.lit("&quot;"), F.lit('"'))
-    c = F.replace(c, F.lit("&#39;"), F.lit("'"))
-    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+    """Drop HTML tags and decode character references."""
+    return decode_references(F.regexp_replace(_c(col), r"<[^>]*>", ""))
 
 
 def strip_text(col: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import tempfile
 
 from alpenglow.operators import names
@@ -84,3 +85,37 @@ def test_one_word_misspellings_resolve(spark):
            for r in names.resolve_names(wrong, right).collect()}
     assert got == {"Norwya": ("NOR", 1), "Swedn": ("SWE", 1), "Finlland": ("FIN", 1),
                    "Chad": (None, None)}
+
+
+def edit_distance(a, b):
+    """Edits between two names; two swapped letters alone are one edit."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return 1 if row[-1] == 2 and sorted(a) == sorted(b) else row[-1]
+
+
+def test_every_allowed_edit_is_found(spark):
+    # made-up names of 3 to 40 letters, misspelt at random as far as the rule allows
+    draw = random.Random(3)
+    right = {"".join(draw.choices("abcdefghijklmnop", k=n)) for n in [*range(3, 21), 30, 40] for _ in range(4)}
+    wrong = {}
+    for name in sorted(right):
+        for edits in range(1, max(1, len(name) // 5) + 1):
+            for _ in range(4):
+                letters = list(name)
+                for _ in range(edits):
+                    at = draw.randrange(len(letters))
+                    change = draw.choice(["drop", "add", "replace"])
+                    letters[at:at + (change != "add")] = [] if change == "drop" else [draw.choice("xyz")]
+                wrong["".join(letters)] = name
+        at = draw.randrange(len(name) - 1)
+        wrong[name[:at] + name[at + 1] + name[at] + name[at + 2:]] = name
+    gazetteer = spark.createDataFrame([(n, n) for n in right], "alias string, code string")
+    found = {r["name"]: r["distance"] for r in names.resolve_names(
+        spark.createDataFrame([(n,) for n in wrong], "name string"), gazetteer).collect()}
+    for name in wrong:
+        near = [d for alias in right if (d := edit_distance(name, alias)) <= max(1, max(len(name), len(alias)) // 5)]
+        assert found[name] == (min(near) if near else None), (name, wrong[name])
