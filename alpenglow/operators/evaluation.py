@@ -1,10 +1,7 @@
 """Classifier evaluation and residual summaries, all as Spark aggregates.
 
-Running sums over a sorted score (the ROC curve, the rank-based AUC, the stratified split)
-are computed with a range-bucketed prefix sum: rows are totalled per bucket of the sort key,
-a small per-bucket table gets its offsets from a window over at most a few thousand rows,
-and each bucket then ranks only its own rows.  No window ever runs over the whole table
-in one task.
+Running sums over a sorted score (the ROC curve, the rank-based AUC) and the stratified split add
+up the totals of ranges first, so no window ever runs over the whole table in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BUCKETS = 1024
+from alpenglow.operators.ordering import by_range, running_totals
+
 HASH_BUCKET_BITS = 12
 TEST_SHARE = 0.2
 DEFAULT_SEED = 42
@@ -116,65 +114,43 @@ def classification_report(scored: DataFrame, actual: str = "actual",
 
 
 # ---- ROC ---------------------------------------------------------------------------------
-def score_counts(scored: DataFrame, actual: str = "actual", score: str = "probability",
-                 buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_counts(scored: DataFrame, actual: str = "actual", score: str = "probability") -> DataFrame:
     """Per distinct score: positives, negatives and the cumulative counts of rows scoring
-    at least that much (tp, fp), plus class totals.
-
-    Scores are probabilities in [0, 1], so ``floor(score * buckets)`` is a range bucket;
-    descending cumulative sums use per-bucket totals plus an in-bucket window.
-    """
-    s = F.col(score)
-    per = (scored.groupBy(s.alias("score"))
+    at least that much (tp, fp), plus class totals and the score range ``_part``."""
+    per = (scored.groupBy(F.col(score).alias("score"))
            .agg(F.count_if(F.col(actual) == 1).alias("pos"),
                 F.count_if(F.col(actual) != 1).alias("neg")))
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)),
-                F.lit(buckets - 1)).cast("int")
-    per = per.withColumn("_b", b)
-    tot = per.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    # one row per non-empty score bucket: a bounded table
-    tot = tot.select("_b", F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_op"),
-                     F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_on"),
-                     F.sum("_bp").over(everything).alias("n_pos"),
-                     F.sum("_bn").over(everything).alias("n_neg"))
-    inb = Window.partitionBy("_b").orderBy(F.desc("score")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    j = per.join(F.broadcast(tot), "_b")
-    return j.select("score", "pos", "neg",
-                    (F.col("_op") + F.sum("pos").over(inb)).alias("tp"),
-                    (F.col("_on") + F.sum("neg").over(inb)).alias("fp"),
-                    "n_pos", "n_neg")
+    down = F.desc("score")
+    ranged = by_range(per, down)
+    classes = ranged.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    return running_totals(ranged, down, {"tp": "pos", "fp": "neg"}).crossJoin(classes)
 
 
 def roc_points(counts: DataFrame) -> DataFrame:
     """ROC points from :func:`score_counts`: the origin at +infinity, then one point per
     distinct score in descending order; a score is dropped when the steps in (fp, tp) before
-    and after it are equal, unless it is the highest or lowest.  ``position`` numbers the kept points."""
-    pts = counts.select(F.col("score").alias("threshold"), "tp", "fp", "n_pos", "n_neg")
-    origin = counts.agg(F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg")).select(
-        F.lit(float("inf")).alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"), "n_pos", "n_neg")
-    pts = origin.unionByName(pts.select("threshold", F.col("tp").cast("bigint"),
-                                        F.col("fp").cast("bigint"), "n_pos", "n_neg"))
-    # neighbours come from the cumulative counts: the previous point of a threshold is the
-    # next-higher distinct score; lag/lead over the (small) distinct-score table
-    w = Window.orderBy(F.desc("threshold"))
-    pts = pts.select("*", F.lag("tp").over(w).alias("_ptp"), F.lag("fp").over(w).alias("_pfp"),
-                     F.lag("tp", 2).over(w).isNotNull().alias("_inner"),
-                     F.lead("tp").over(w).alias("_ntp"), F.lead("fp").over(w).alias("_nfp"))
-    d1x, d1y = F.col("fp") - F.col("_pfp"), F.col("tp") - F.col("_ptp")
-    d2x, d2y = F.col("_nfp") - F.col("fp"), F.col("_ntp") - F.col("tp")
-    interior = F.col("_inner") & F.col("_ntp").isNotNull()
-    collinear = interior & (d1x == d2x) & (d1y == d2y)
-    kept = pts.filter(~collinear)
-    w2 = Window.orderBy(F.desc("threshold"))
-    at_origin = F.col("threshold") == float("inf")
-    return kept.select(
-        (F.row_number().over(w2) - 1).cast("int").alias("position"), "threshold",
-        F.when(at_origin, 0.0).when(F.col("n_neg") > 0, F.col("fp") / F.col("n_neg")).alias("fpr"),
-        F.when(at_origin, 0.0).when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos")).alias("tpr"))
+    and after it are equal, unless it is the highest or lowest.  ``position`` numbers the kept points.
+
+    The step before a point is its own counts; the step after it belongs to the next score, which
+    for the last score of a range is the first one of the next range."""
+    inside = Window.partitionBy("_part").orderBy(F.desc("score"))
+    heads = counts.groupBy("_part").agg(F.max_by(F.struct("pos", "neg"), "score").alias("_head"))
+    heads = heads.select("_part", F.lead("_head").over(Window.orderBy("_part")).alias("_border"))
+    pts = counts.join(heads, "_part").withColumn(
+        "_next", F.coalesce(F.lead(F.struct("pos", "neg")).over(inside), F.col("_border")))
+    highest = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+    even = F.col("_next").eqNullSafe(F.struct("pos", "neg"))
+    kept = pts.filter(highest | ~even).withColumn("_one", F.lit(1))
+    kept = running_totals(kept, F.desc("score"), {"position": "_one"})
+
+    def rate(count: str, total: str) -> Column:
+        return F.when(F.col(total) > 0, F.col(count) / F.col(total))
+
+    origin = counts.agg(F.lit(0).alias("position"), F.lit(float("inf")).alias("threshold"),
+                        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return origin.unionByName(kept.select(
+        F.col("position").cast("int"), F.col("score").alias("threshold"), rate("fp", "n_neg").alias("fpr"),
+        rate("tp", "n_pos").alias("tpr")))
 
 
 def rank_auc(counts: DataFrame) -> DataFrame:

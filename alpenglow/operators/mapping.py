@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alpenglow.functions.columns import round_half_even
+from alpenglow.operators.ordering import exact_quantiles
 
 BREAK_QUANTILES = (0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.92)
 UPPER_PAD = 1e-6
@@ -37,12 +38,11 @@ def class_breaks(values: DataFrame, column: str = "snowfall_log",
                  quantiles: tuple[float, ...] = BREAK_QUANTILES) -> DataFrame:
     """Break values: linear quantiles of the positive values rounded to 6 places (half to
     even), the overall minimum and the maximum + 1e-6, sorted without repeats.
-
-    The inputs are one value per outline, so the exact percentile's buffer stays small.
     """
     x = F.col(column)
-    agg = values.agg(F.percentile(F.when(x > 0, x), list(quantiles)).alias("_q"),
-                     F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    bounds = values.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    agg = bounds.crossJoin(exact_quantiles(values, F.when(x > 0, x), list(quantiles)).withColumnRenamed(
+        "quantiles", "_q"))
     qs = F.transform(F.coalesce("_q", F.array().cast("array<double>")),
                      lambda q: round_half_even(q, 6))
     allb = F.concat(qs, F.array(F.col("_lo"), F.col("_hi") + F.lit(UPPER_PAD)))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alpenglow.functions.columns import correlation, flag, log10_clipped, round_half_even
+from alpenglow.operators.ordering import exact_quantiles
 
 
 def _first_non_null(c: str, order):
@@ -69,25 +72,19 @@ def overdispersion_check(frame: DataFrame, count: str = "total_medals",
 
 
 def distribution_summary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample stddev, min, linear quartiles and max per column, nulls skipped.
-
-    Exact percentiles buffer their input, so this is meant for entity-level tables.
-    """
+    """count, mean, sample stddev, min, linear quartiles and max per column, nulls skipped."""
     parts = []
     for c in columns:
         x = F.col(c).cast("double")
         x = F.when(~F.isnan(x), x)
-        q = F.percentile(x, [0.25, 0.5, 0.75])
         parts.append(df.agg(
             F.lit(c).alias("variable"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"),
-            q.alias("_q"), F.max(x).alias("max")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("variable", "count", "mean", "stddev", "min",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q3"), "max")
+            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
+            .crossJoin(exact_quantiles(df, x, [0.25, 0.5, 0.75])))
+    q = F.col("quantiles")
+    return reduce(DataFrame.unionByName, parts).select(
+        "variable", "count", "mean", "stddev", "min", q[0].alias("q1"), q[1].alias("median"),
+        q[2].alias("q3"), "max")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -112,14 +109,13 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def quartile_comparison(frame: DataFrame, value: str = "snowfall") -> DataFrame:
     """Rows, mean medals, winner share and value range per quartile of ``value``.
 
-    The three cut points are exact linear-interpolation quantiles, one aggregate row that
-    is broadcast back to the rows.
+    The three cut points are exact linear-interpolation quantiles.
     """
-    cuts = frame.agg(F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("_q"))
+    cuts = exact_quantiles(frame, F.col(value), [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
     v = F.col(value)
     q = F.col("_q")
     quartile = (F.when(v <= q[0], 1).when(v <= q[1], 2).when(v <= q[2], 3).otherwise(4))
-    tagged = frame.crossJoin(F.broadcast(cuts)).withColumn("quartile", quartile.cast("int"))
+    tagged = frame.crossJoin(cuts).withColumn("quartile", quartile.cast("int"))
     return tagged.groupBy("quartile").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.col("total_medals").cast("double")).alias("mean_medals"),
