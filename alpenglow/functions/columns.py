@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 GRID_STEP_DEG = 0.1
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
 def _c(col: Column | str) -> Column:
@@ -83,15 +84,6 @@ def cell_area_km2(latitude: Column | str, step_deg: float = GRID_STEP_DEG) -> Co
     return F.lit(EARTH_RADIUS_KM ** 2 * d * d) * F.cos(F.radians(_c(latitude)))
 
 
-def significance_stars(p: Column | str) -> Column:
-    c = _c(p)
-    return (F.when(c < 0.001, "***").when(c < 0.01, "**").when(c < 0.05, "*").otherwise(""))
-
-
-def distance_to_similarity(distance: Column | str) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + _c(distance))
-
-
 def _named_characters() -> str:
     """JSON of all named character references of HTML and of the numbers that stand for Windows-1252."""
     names = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
@@ -116,12 +108,23 @@ def decode_references(col: Column | str) -> Column:
         return F.when((name == "") | text.isNull(), part).otherwise(
             F.concat(text, F.substring(part, F.length(name) + 3, F.length(part))))
 
-    parts = F.transform(F.split(_c(col), "(?=&)"), decoded)
-    return F.when(F.contains(_c(col), F.lit("&")), F.array_join(parts, "")).otherwise(_c(col))
+    text = _c(col)
+    for space in ("&nbsp;", "&#160;"):  # by far the most frequent ones need no lookup
+        text = F.replace(text, F.lit(space), F.lit(NO_BREAK_SPACE))
+    parts = F.transform(F.split(text, "(?=&)"), decoded)
+    return F.when(F.contains(text, F.lit("&")), F.array_join(parts, "")).otherwise(text)
 
 
 def strip_tags(col: Column | str) -> Column:
-    """Drop HTML tags and decode character references."""
+    """Drop HTML tags; of the character references only no-break spaces, for numbers and headers."""
+    text = F.regexp_replace(_c(col), r"<[^>]*>", "")
+    for space in ("&nbsp;", "&#160;"):
+        text = F.replace(text, F.lit(space), F.lit(NO_BREAK_SPACE))
+    return text
+
+
+def plain_text(col: Column | str) -> Column:
+    """Drop HTML tags and decode all character references."""
     return decode_references(F.regexp_replace(_c(col), r"<[^>]*>", ""))
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alpenglow.sources.edition_pages import medal_table_rows, participant_items
-
 EXCLUDED_CODES = ("IOA", "AHO")
 FIRST_YEAR, LAST_YEAR = 1992, 2022
 MEDALS = ("Gold", "Silver", "Bronze")
@@ -68,50 +66,50 @@ def reconcile_medals(entries: DataFrame, rollup: DataFrame, scraped: DataFrame)
 
 def match_aliases(df: DataFrame, aliases: DataFrame, name: str = "name") -> DataFrame:
     """Exact name -> committee code lookup; names without an alias are dropped."""
-    a = F.broadcast(aliases.select(F.col("alias").alias(name), "noc_code"))
+    a = aliases.select(F.col("alias").alias(name), "noc_code")
     return df.join(a, name, "inner")
 
 
-def participant_list(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+def participant_list(items: DataFrame, aliases: DataFrame) -> DataFrame:
     """Participant rows per (edition, committee); the last item in page order wins."""
-    items = match_aliases(participant_items(pages), aliases)
+    items = match_aliases(items, aliases)
     best = items.groupBy("edition_year", "noc_code").agg(
         F.max_by(F.struct("name", "n_athletes"), "item_index").alias("_b"))
     return best.select("edition_year", "noc_code", F.col("_b.name").alias("team_name"),
                        F.col("_b.n_athletes").alias("n_athletes"))
 
 
-def matched_medal_rows(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+def matched_medal_rows(medals: DataFrame, aliases: DataFrame) -> DataFrame:
     """Medal-table rows matched to codes; two rows on one code in a year keep the last."""
-    rows = match_aliases(medal_table_rows(pages), aliases)
+    rows = match_aliases(medals, aliases)
     best = rows.groupBy("edition_year", "noc_code").agg(
         F.max_by(F.struct("gold", "silver", "bronze", "total"), "row_number").alias("_b"))
     return best.select("edition_year", "noc_code", "_b.gold", "_b.silver", "_b.bronze",
                        F.col("_b.total").alias("total_medals"))
 
 
-def winners_missing_from_list(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+def winners_missing_from_list(medals: DataFrame, items: DataFrame, aliases: DataFrame) -> DataFrame:
     """Matched medal winners absent from a year's participant list (years with a list)."""
-    plist = participant_list(pages, aliases)
+    plist = participant_list(items, aliases)
     years = plist.select("edition_year").distinct()
-    medals = matched_medal_rows(pages, aliases).join(years, "edition_year", "left_semi")
+    medals = matched_medal_rows(medals, aliases).join(years, "edition_year", "left_semi")
     return (medals.join(plist, ["edition_year", "noc_code"], "left_anti")
             .select("edition_year", "noc_code", "total_medals"))
 
 
-def scraped_participation(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+def scraped_participation(medals: DataFrame, items: DataFrame, aliases: DataFrame) -> DataFrame:
     """Page-derived participation in the roll-up's schema.
 
     Starts from the participant list, backfills medal winners missing from it with the code
     as team name and 0 athletes, and attaches medal counts (0 for committees without).
     Years without participant rows are skipped.
     """
-    plist = participant_list(pages, aliases)
-    missing = winners_missing_from_list(pages, aliases).select(
+    plist = participant_list(items, aliases)
+    missing = winners_missing_from_list(medals, items, aliases).select(
         "edition_year", "noc_code", F.col("noc_code").alias("team_name"),
         F.lit(0).cast("bigint").alias("n_athletes"))
     people = plist.unionByName(missing)
-    medals = matched_medal_rows(pages, aliases)
+    medals = matched_medal_rows(medals, aliases)
     joined = people.join(medals, ["edition_year", "noc_code"], "left")
     out = joined.select(
         "noc_code", F.col("edition_year").alias("year"), "team_name", "n_athletes",
@@ -139,8 +137,8 @@ def priority_union(sources: list[DataFrame], keys: list[str]) -> DataFrame:
 def crosswalk_codes(df: DataFrame, crosswalk: DataFrame, code: str = "noc_code",
                     out: str = "iso3") -> DataFrame:
     """Map a committee code to a country code, many to one; unknown codes map to themselves."""
-    cw = F.broadcast(crosswalk.select(F.col("noc_code").alias("_cw_code"),
-                                      F.col("iso3").alias("_cw_iso3")))
+    cw = crosswalk.select(F.col("noc_code").alias("_cw_code"),
+                                      F.col("iso3").alias("_cw_iso3"))
     j = df.join(cw, F.col(code) == F.col("_cw_code"), "left")
     return j.withColumn(out, F.coalesce(F.col("_cw_iso3"), F.col(code))).drop("_cw_code",
                                                                               "_cw_iso3")
@@ -178,14 +176,14 @@ def crosswalk_collisions(rows: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_rows") >= 2)
 
 
-def unmatched_team_names(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+def unmatched_team_names(medals: DataFrame, items: DataFrame, aliases: DataFrame) -> DataFrame:
     """Cleaned page names that equal no alias, with their number of occurrences."""
-    medal = medal_table_rows(pages).select("edition_year", F.lit("medal_table").alias("where"),
+    medal = medals.select("edition_year", F.lit("medal_table").alias("where"),
                                            "name")
-    listed = participant_items(pages).select("edition_year",
+    listed = items.select("edition_year",
                                              F.lit("participants").alias("where"), "name")
     names = medal.unionByName(listed)
-    a = F.broadcast(aliases.select(F.col("alias").alias("name")))
+    a = aliases.select(F.col("alias").alias("name"))
     return (names.join(a, "name", "left_anti")
             .groupBy("edition_year", "where", "name")
             .agg(F.count(F.lit(1)).alias("occurrences")))

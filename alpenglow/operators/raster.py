@@ -79,7 +79,7 @@ def cell_zone_mask(grid: DataFrame, shapes: DataFrame, codes: DataFrame,
         (F.col("_lon") > F.col("x_lo")) & (F.col("_lon") < F.col("x_hi")))
     mask = inside.select("latitude", "longitude", "feature_id").distinct()
     code = codes.select("feature_id", "code")
-    return mask.join(F.broadcast(code), "feature_id").select("latitude", "longitude",
+    return mask.join(code, "feature_id").select("latitude", "longitude",
                                                              "feature_id", "code")
 
 
@@ -109,9 +109,9 @@ def snowfall_zonal_panel(grid: DataFrame, mask: DataFrame, area: DataFrame,
     years = grid.agg(F.year(F.min("valid_time")).alias("_y0"),
                      F.year(F.max("valid_time")).alias("_y1")).filter(F.col("_y0").isNotNull())
     years = years.select(F.explode(F.sequence("_y0", "_y1")).alias("year"))
-    frame = area.select("feature_id", "code", "area_km2").crossJoin(F.broadcast(years))
+    frame = area.select("feature_id", "code", "area_km2").crossJoin(years)
     j = frame.join(vol, ["feature_id", "year"], "left").join(
-        F.broadcast(names.select("feature_id", F.col("name").alias("country_name"))),
+        names.select("feature_id", F.col("name").alias("country_name")),
         "feature_id", "left")
     positive = F.col("area_km2") > 0
     km3 = F.when(positive, F.coalesce(F.col("_km3"), F.lit(0.0)))

@@ -105,14 +105,25 @@ class PanelBuild:
     def pages(self) -> DataFrame:
         return self.table("edition_pages")
 
+    @cached_property
+    def medal_rows(self) -> DataFrame:
+        """Medal tables of the latest edition pages; each page is parsed once."""
+        return self.stage("medal_rows", lambda: edition_pages.medal_table_rows(self.pages))
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        """Participant lists of the latest edition pages."""
+        return self.stage("participant_rows", lambda: edition_pages.participant_items(self.pages))
+
     @cached_property
     def aliases(self) -> DataFrame:
         return self.table("team_aliases")
 
     @cached_property
     def scraped(self) -> DataFrame:
+        medals, items = self.medal_rows, self.listed
         return self.stage("scraped_participation_raw", lambda: part.scraped_participation(
-            self.pages, self.aliases))
+            medals, items, self.aliases), ("medal_rows", "participant_rows"))
 
     @cached_property
     def spine_rows(self) -> DataFrame:
@@ -276,13 +287,13 @@ def population_indicator_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def medal_table_extract(spark: SparkSession, root: str) -> DataFrame:
     """Medal-table rows of the latest revision of each edition page."""
-    return edition_pages.medal_table_rows(build(spark, root).pages)
+    return build(spark, root).medal_rows
 
 
 def participant_list_extract(spark: SparkSession, root: str) -> DataFrame:
     """Participating committees and athlete counts of the latest edition pages."""
     b = build(spark, root)
-    return part.participant_list(b.pages, b.aliases)
+    return part.participant_list(b.listed, b.aliases)
 
 
 def scraped_participation(spark: SparkSession, root: str) -> DataFrame:
@@ -394,13 +405,13 @@ def cleaning_attrition_report(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_team_names(spark: SparkSession, root: str) -> DataFrame:
     """Names on the latest edition pages that match no alias."""
     b = build(spark, root)
-    return part.unmatched_team_names(b.pages, b.aliases)
+    return part.unmatched_team_names(b.medal_rows, b.listed, b.aliases)
 
 
 def winners_missing_from_list(spark: SparkSession, root: str) -> DataFrame:
     """Medal winners missing from an edition's participant list."""
     b = build(spark, root)
-    return part.winners_missing_from_list(b.pages, b.aliases)
+    return part.winners_missing_from_list(b.medal_rows, b.listed, b.aliases)
 
 
 def zone_name_resolution(spark: SparkSession, root: str, overrides: DataFrame | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from alpenglow.operators import indicators as ind
 from alpenglow.operators import participation as part
 from alpenglow.operators import quality
 from alpenglow.plans import panel
+from alpenglow.sources.edition_pages import medal_table_rows, participant_items
 from alpenglow.sources.shapes import shape_code_repair
 from alpenglow.sources.tables import SCHEMAS
 
@@ -63,11 +64,12 @@ def test_pages_backfill_winners_without_athletes(spark):
     pages = spark.createDataFrame([(1, 2018, "u", fetched, html)], SCHEMAS["edition_pages"])
     aliases = spark.createDataFrame([("Aland", "AAA"), ("Bland", "BBB"), ("Winnerland", "WWW")],
                                     SCHEMAS["team_aliases"])
-    assert rows(part.winners_missing_from_list(pages, aliases)) == [(2018, "WWW", 3)]
-    assert rows(part.scraped_participation(pages, aliases)) == [
+    tables = medal_table_rows(pages), participant_items(pages), aliases
+    assert rows(part.winners_missing_from_list(*tables)) == [(2018, "WWW", 3)]
+    assert rows(part.scraped_participation(*tables)) == [
         ("AAA", 2018, "Aland", 7, 1, 0, 2, 3), ("BBB", 2018, "Bland", 2, 0, 0, 0, 0),
         ("WWW", 2018, "WWW", 0, 1, 0, 2, 3)]
-    assert rows(part.unmatched_team_names(pages, aliases)) == [
+    assert rows(part.unmatched_team_names(*tables)) == [
         (2018, "medal_table", "Nowhere", 1), (2018, "participants", "Nowhere", 1)]
 
 
