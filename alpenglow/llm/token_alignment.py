@@ -35,7 +35,6 @@ from alpenglow.runtime import cut_lineage
 BLOCK_BYTES = 1 << 21
 ID_BITS = 32
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
-PER_PAIR = ["pairs", "holders", "pair_at", "times", "n_pairs"]
 
 
 class Side(NamedTuple):
@@ -181,11 +180,17 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text
     return add_columns(docs, aligner, [(text, groups, "array<struct<a:array<int>,b:array<int>>>", token_groups)])
 
 
-def aligned_blocks(docs: DataFrame, aligner: Aligner) -> DataFrame:
-    """One row per block of about two megabytes of text, with the figures of its documents.
+def lists(values: np.ndarray, count: np.ndarray) -> pa.Array:
+    """Cut flat values into lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(count)], pa.int32()), pa.array(values))
 
-    ``pairs`` lists the block's linked id pairs once and ``holders`` how many documents link each;
-    ``pair_at`` and ``times`` name the pairs and numbers of links of one document after the other.
+
+def aligned_texts(docs: DataFrame, aligner: Aligner) -> DataFrame:
+    """One row per document with its figures; about two megabytes of text form a block.
+
+    A block numbers its linked id pairs.  ``new`` lists the numbers that no earlier text of the block
+    links, ``pairs`` their ids and ``holders`` how many documents of the block link each.  ``pair_at``
+    and ``times`` say which pairs a document links, and in how many links.
     """
     sent = docs.sparkSession.sparkContext.broadcast(aligner)
 
@@ -197,36 +202,36 @@ def aligned_blocks(docs: DataFrame, aligner: Aligner) -> DataFrame:
                 a, b = sent.value.align(batch.column("text").slice(part.first, n))
                 found = links(a, b)
                 begins = np.diff(a.group, prepend=-1) > 0
+                owner = found.text[np.unique(found.at, return_index=True)[1]]
+                new = np.argsort(owner, kind="stable")
+                n_new, n_pairs = (np.bincount(text, minlength=n) for text in (owner, found.text))
                 row = {
-                    "doc_id": batch.column("doc_id").slice(part.first, n).to_pylist(), "block": number,
+                    "doc_id": batch.column("doc_id").slice(part.first, n), "block": np.full(n, number),
                     "n_a": np.bincount(a.text, minlength=n), "n_b": np.bincount(b.text, minlength=n),
                     "n_groups": np.bincount(a.text[begins], minlength=n),
                     "n_links": np.bincount(found.text, found.times, n).astype(np.int64),
-                    "groups_sha256": group_digests(a, b, n), "pairs": found.pairs,
-                    "holders": np.bincount(found.at, minlength=len(found.pairs)), "pair_at": found.at,
-                    "times": found.times, "n_pairs": np.bincount(found.text, minlength=n)}
-                kinds = {"doc_id": pa.list_(batch.column("doc_id").type), "block": pa.int64(),
-                         "groups_sha256": pa.list_(pa.string())}
-                yield pa.RecordBatch.from_arrays([pa.array([value], kinds.get(name, pa.list_(pa.int64())))
-                                                  for name, value in row.items()], list(row))
+                    "groups_sha256": pa.array(group_digests(a, b, n), pa.string()),
+                    "new": lists(new.astype(np.int32), n_new), "pairs": lists(found.pairs[new], n_new),
+                    "holders": lists(np.bincount(found.at, minlength=len(new))[new], n_new),
+                    "pair_at": lists(found.at.astype(np.int32), n_pairs), "times": lists(found.times, n_pairs)}
+                yield pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v)
+                                                  for v in row.values()], list(row))
                 number += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        align, f"doc_id array<{kind}>, block long, " + ", ".join(f"{n} array<long>" for n in FIGURES)
-        + ", groups_sha256 array<string>, " + ", ".join(f"{n} array<long>" for n in PER_PAIR))
+        align, f"doc_id {kind}, block long, " + ", ".join(f"{n} long" for n in FIGURES) + ", groups_sha256 string, "
+        "new array<int>, pairs array<long>, holders array<long>, pair_at array<int>, times array<long>")
 
 
 def pair_counts(found: DataFrame) -> DataFrame:
-    """``block, counts, best``: corpus-wide documents per pair, and whether its A id has no higher one."""
-    held = found.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "_held"))
-    held = held.select("block", "place", "_held.pairs", "_held.holders")
+    """``part, new, count, best`` per block: corpus-wide documents per pair, and whether its A id has no higher one."""
+    held = found.select("block", F.explode(F.arrays_zip("new", "pairs", "holders")).alias("_held"))
+    held = held.select("block", "_held.*")
     rivals = Window.partitionBy(F.shiftright("pairs", ID_BITS))  # no more rows than B has ids
     total = held.groupBy("pairs").agg(F.sum("holders").alias("count"))
     total = total.withColumn("best", F.col("count") == F.max("count").over(rivals))
-    rows = F.sort_array(F.collect_list(F.struct("place", "count", "best")))
-    return held.join(total, "pairs").groupBy("block").agg(rows.alias("_rows")).select(
-        "block", F.col("_rows.count").alias("counts"), F.col("_rows.best").alias("best"))
+    return held.join(total, "pairs").select(F.col("block").alias("part"), "new", "count", "best")
 
 
 def link_statistics(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
@@ -234,27 +239,27 @@ def link_statistics(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
 
     Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best`` (links whose id pair is held by as many
     documents as any pair of its A id), ``count_sum`` (documents per pair, summed over the links) and
-    ``groups_sha256``.
+    ``groups_sha256``.  A task holds one block at a time, however large the corpus is.
     """
     aligner = Aligner(read_vocabulary(vocabulary, specials=False), model_bytes(model))
-    found = cut_lineage(aligned_blocks(docs, aligner))
+    found = cut_lineage(aligned_texts(docs, aligner))
     names = ["doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256"]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].values for name in batch.schema.names}
-                ends = np.r_[0, np.cumsum(row["n_pairs"])]
-                at, times = row["pair_at"].to_numpy(), row["times"].to_numpy()
-                for name, source in (("n_best", "best"), ("count_sum", "counts")):
-                    value = row[source].to_numpy(zero_copy_only=False)[at] if len(at) else times
-                    sums = np.r_[0, np.cumsum(times * value)]
-                    row[name] = pa.array(sums[ends[1:]] - sums[ends[:-1]], pa.int64())
-                yield pa.RecordBatch.from_arrays([row[name] for name in names], names)
+    def add_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        place = counts["new"].to_numpy()
+        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(texts["pair_at"]).to_numpy())
+        at, times = (pc.list_flatten(texts[name]).to_numpy() for name in ("pair_at", "times"))
+        for name, source in (("n_best", "best"), ("count_sum", "count")):
+            value = np.zeros(len(place), np.int64)
+            value[place] = counts[source].to_numpy()
+            sums = np.zeros(len(texts), np.int64)
+            np.add.at(sums, owner, times * value[at])
+            texts = texts.append_column(name, pa.array(sums))
+        return texts.select(names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return found.join(pair_counts(found), "block", "left").select(
-        *names[:5], "groups_sha256", "pair_at", "times", "n_pairs", "counts", "best").mapInArrow(
+    texts = found.select("block", *names[:5], "groups_sha256", "pair_at", "times")
+    return texts.groupBy("block").cogroup(pair_counts(found).groupBy("part")).applyInArrow(
         add_up, f"doc_id {kind}, " + ", ".join(f"{n} long" for n in names[1:7]) + ", groups_sha256 string")
 
 

@@ -80,3 +80,12 @@ def test_texts_without_tokens(table):
     paths = default_vocabulary(), default_model()
     assert [tuple(r)[1:] for r in token_alignment.link_statistics(docs, *paths).collect()] == [(0,) * 6 + ("",)] * 3
     assert token_alignment.link_statistics(docs.limit(0), *paths).count() == 0
+
+
+def test_stored_rows_hold_one_text(table):
+    aligner = token_alignment.Aligner(token_alignment.read_vocabulary(default_vocabulary(), specials=False),
+                                      token_alignment.model_bytes(default_model()))
+    rows = token_alignment.aligned_texts(table((i, "The words") for i in range(40)).coalesce(1), aligner).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(40)) and len({r.block for r in rows}) == 1
+    assert {len(r.pair_at) for r in rows} == {len(rows[0].pairs)}
+    assert sorted(len(r.pairs) for r in rows)[:-1] == [0] * 39 and set(rows[0].holders) == {40}
