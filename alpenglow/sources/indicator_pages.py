@@ -52,8 +52,9 @@ def flatten_indicator_pages(pages: DataFrame) -> DataFrame:
     year is ``date`` as an integer (records with another date are dropped); the value is a
     JSON number or fully numeric text, else NULL.  Repeated fetches are all kept.
     """
+    # A plain generator would first filter on the records, and so parse every body twice.
     rec = _parts(pages).select("page_id", "indicator", "fetched_at",
-                               F.posexplode("_records").alias("position", "_r"))
+                               F.posexplode_outer("_records").alias("position", "_r"))
     code = F.col("_r.countryiso3code")
     iso3 = F.when(code.isNull() | (code == ""), F.col("_r.country.id")).otherwise(code)
     value_text = F.col("_r.value")
