@@ -25,16 +25,21 @@ def scope_filter(entries: DataFrame, season: str = "Winter", first_year: int = F
 def participation_rollup(entries: DataFrame) -> DataFrame:
     """One row per (committee, edition): modal team label, distinct athletes, medal rows.
 
-    A single grouped aggregate does the whole roll-up, so Spark combines map-side before
-    the shuffle and a committee holding a large share of rows stays cheap.  Medal counts
-    count rows, as the results dump does; 'NA', empty and NULL medals count as none.
+    Entries are first counted per athlete and per team label in one pass, so only those counts
+    are shuffled and a committee holding a large share of rows stays cheap.  Of equally frequent
+    labels the lowest wins.  Medal counts count rows, as the results dump does; 'NA', empty and
+    NULL medals count as none.
     """
-    scoped = scope_filter(entries)
-    counts = [F.count_if(F.col("medal") == m).alias(m.lower()) for m in MEDALS]
-    agg = scoped.groupBy(F.col("noc").alias("noc_code"), "year").agg(
-        F.mode("team", deterministic=True).alias("team_name"),
-        F.count_distinct("name").alias("n_athletes"),
-        *counts)
+    scoped = scope_filter(entries).withColumnRenamed("noc", "noc_code")
+    keys, medals = ["noc_code", "year"], [m.lower() for m in MEDALS]
+    counts = scoped.groupingSets([[*keys, "name"], [*keys, "team"]], *keys, "name", "team").agg(
+        F.grouping("name").alias("_label"), F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col("medal") == m).alias(m.lower()) for m in MEDALS])
+    label = F.col("_label") == 1
+    agg = counts.groupBy(*keys).agg(
+        F.min(F.when(label & F.col("team").isNotNull(), F.struct(-F.col("_n"), "team")))["team"].alias("team_name"),
+        F.count_if(~label & F.col("name").isNotNull()).alias("n_athletes"),
+        *[F.coalesce(F.sum(F.when(label, F.col(m))), F.lit(0)).alias(m) for m in medals])
     return agg.select("noc_code", "year", "team_name", "n_athletes", "gold", "silver", "bronze",
                       (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total_medals"))
 
