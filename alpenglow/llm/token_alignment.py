@@ -202,7 +202,8 @@ def aligned_texts(docs: DataFrame, aligner: Aligner) -> DataFrame:
                 a, b = sent.value.align(batch.column("text").slice(part.first, n))
                 found = links(a, b)
                 begins = np.diff(a.group, prepend=-1) > 0
-                owner = found.text[np.unique(found.at, return_index=True)[1]]
+                owner = np.zeros(len(found.pairs), np.int64)
+                owner[found.at[::-1]] = found.text[::-1]  # the first text is written last
                 new = np.argsort(owner, kind="stable")
                 n_new, n_pairs = (np.bincount(text, minlength=n) for text in (owner, found.text))
                 row = {
