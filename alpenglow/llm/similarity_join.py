@@ -10,6 +10,9 @@ few, so an index over those prefixes proposes all pairs.  Set relations then sav
 * Index lists are skipped in blocks.  Lists whose sets are all in one component drop out whole;
   the others are cut into blocks by set size, blocks of incompatible size never meet, and the
   positions in the two sets bound the overlap before any comparison.
+* Long lists are filtered by sketch.  A set's sketch has one bit per hash slot, set if the slot
+  holds an odd number of its n-grams, so the bits in which two sketches differ never outnumber the
+  n-grams in which the sets do.  Edited copies of one text that are too far apart go no further.
 
 What remains is compared in full.  No list is capped and no link between different sets is lost.
 Null and empty texts have the empty set and link with nothing; rows sharing an id are one document.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alpenglow.llm.bitmaps import has_bit, id_bit, id_bitmap, sliced
@@ -35,6 +38,8 @@ RARITY_SLICES = 16
 LEADER_SHARE = 4
 SHARED = 4
 MEMBER_BYTES = 6
+LONG_LIST = 32
+SKETCH = [f"sketch_{i}" for i in range(16)]
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -65,19 +70,25 @@ def set_key(members: np.ndarray) -> int:
     return int(mix(members).sum(dtype=np.uint64).view(np.int64))
 
 
+def parity_sketch(members: np.ndarray) -> np.ndarray:
+    """Whether each hash slot holds an odd number of members, as one 64-bit word per sketch column."""
+    slots = 64 * len(SKETCH)
+    odd = np.bincount((members % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def set_summary(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key`` for every document."""
+    """``doc_id, n_shingles, set_key`` and the sketch columns for every document."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_key(s)) for s in document_sets(batch.column(1), width)]
-            size, key = zip(*sets) if sets else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(key, pa.int64())],
-                ["doc_id", "n_shingles", "set_key"])
+            sets = [(len(s), set_key(s), *parity_sketch(s)) for s in document_sets(batch.column(1), width)]
+            found = np.array(sets, np.int64).reshape(-1, len(names) - 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x) for x in found.T.copy())], names)
 
-    return docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_key long")
+    names = ["doc_id", "n_shingles", "set_key", *SKETCH]
+    return docs.mapInArrow(measure, ", ".join([f"doc_id {kind}", *(f"{n} long" for n in names[1:])]))
 
 
 def rarity_table(docs: DataFrame, width: int) -> np.ndarray:
@@ -183,13 +194,17 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = cut_lineage(set_summary(docs, width))
     named = (members.filter("n_shingles > 0 and doc_id is not null")
              .groupBy("set_key").agg(F.min("doc_id").alias("first_id"),
-                                     F.max("n_shingles").alias("n_set")))
+                                     F.max("n_shingles").alias("n_set"),
+                                     *(F.max(c).alias(c) for c in SKETCH)))
     named = cut_lineage(named)
+    sketches, named = named.select("set_key", *SKETCH), named.drop(*SKETCH)
+    members = members.drop(*SKETCH)
     index = prefix_index(docs, width, percent, rarity_table(docs, width))
-    lists = (index.groupBy("token").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
-             .filter("leader < last").select("token", "leader"))
-    entries = cut_lineage(index.join(lists, "token").distinct()
-                          .join(named.drop("n_set"), "set_key").drop("set_key")
+    one_list = Window.partitionBy("token")
+    lists = (index.withColumn("leader", F.min("set_key").over(one_list))
+             .withColumn("last", F.max("set_key").over(one_list)).filter("leader < last").drop("last"))
+    entries = cut_lineage(lists.distinct()
+                          .join(named.drop("n_set"), "set_key")
                           .join(named.select(F.col("set_key").alias("leader"),
                                              F.col("first_id").alias("leader_id"),
                                              F.col("n_set").alias("leader_size")), "leader")
@@ -203,7 +218,7 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     near = cut_lineage(similar_pairs(docs, votes.select(F.col("first_id").alias("a"), "b"),
                                      width, percent))
     rooted = connected_components(near)
-    rest = remaining_pairs(entries, rooted, percent)
+    rest = remaining_pairs(entries, rooted, sketches, percent)
     links = similar_pairs(docs, rest, width, percent)
     roots = connected_components(rooted.select(F.col("node").alias("a"), F.col("root").alias("b"))
                                  .union(links))
@@ -213,39 +228,66 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
                 "root", "first_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def remaining_pairs(entries: DataFrame, rooted: DataFrame, percent: int) -> DataFrame:
-    """Pairs from lists that still hold several components, by block of size and position bound.
-
-    Two sets share no more than their common entries plus what follows the last of these in the
-    shorter rest.  Edited copies differ in their rarest n-grams, so this settles most of them.
-    """
+def remaining_pairs(entries: DataFrame, rooted: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs from lists that still hold several components, each pair once."""
     placed = (entries.join(rooted.withColumnRenamed("node", "first_id"), "first_id", "left")
               .withColumn("root", F.coalesce("root", "first_id")))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("main"), F.max("root").alias("other")) \
-        .filter("main < other").select("token", "main")
+    mixed = placed.groupBy("token").agg(F.min("root").alias("main"), F.max("root").alias("other"),
+                                        (F.count(F.lit(1)) > LONG_LIST).alias("long")) \
+        .filter("main < other").select("token", "main", "long")
     block = F.floor(F.log("size") / float(np.log(100 / percent)) + 1e-9)
     placed = cut_lineage(placed.join(mixed, "token").withColumn("block", block)
-                         .select("token", "first_id", "size", "place", "root", "main", "block"))
+                         .select("token", "set_key", "first_id", "size", "place", "root", "main", "block", "long"))
+    short = pairs_of_short_lists(placed.filter("not long").drop("set_key"), percent)
+    return cut_lineage(short.union(pairs_of_long_lists(placed.filter("long"), sketches, percent)).distinct())
+
+
+def meeting(placed: DataFrame, percent: int, further: Column) -> DataFrame:
+    """Join the entries ``x`` and ``y`` of each list whose sizes and places allow enough overlap."""
     one = placed.filter("root <> main").alias("x")
     two = placed.withColumn("block", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1))))) \
         .alias("y")
-    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
-    overlap = F.least("x.place", "y.place") + 1 + left
+    overlap = F.least("x.place", "y.place") + 1 + rest_after()
     fits = ((F.col("x.root") != F.col("y.root"))
             & ((F.col("y.root") == F.col("y.main")) | (F.col("x.first_id") < F.col("y.first_id")))
             & ((100 + percent) * overlap >= percent * (F.col("x.size") + F.col("y.size"))))
-    return cut_lineage(
-        one.join(two, (F.col("x.token") == F.col("y.token")) & (F.col("x.block") == F.col("y.block"))
-                 & fits)
-        .select(F.greatest("x.first_id", "y.first_id").alias("a"),
-                F.least("x.first_id", "y.first_id").alias("b"),
-                F.greatest("x.size", "y.size").alias("size"),
-                (F.col("x.size") + F.col("y.size")).alias("total"), left.alias("left"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
-                               F.max("total").alias("total"), F.min("left").alias("left"))
-        .filter((100 + percent) * (F.col("n") + F.col("left")) >= percent * F.col("total"))
-        .filter(F.col("n") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100)))
-        .select("a", "b"))
+    return one.join(two, (F.col("x.token") == F.col("y.token")) & (F.col("x.block") == F.col("y.block"))
+                    & fits & further)
+
+
+def rest_after() -> Column:
+    """How many n-grams two sets can share after a common entry."""
+    return F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
+
+
+def pair_ids() -> list[Column]:
+    return [F.greatest("x.first_id", "y.first_id").alias("a"), F.least("x.first_id", "y.first_id").alias("b")]
+
+
+def pairs_of_short_lists(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share enough entries of short lists; one in a long list too may be missing.
+
+    Two sets share no more than their common entries plus what follows the last of these in the
+    shorter rest.  Edited copies differ in their rarest n-grams, so this settles most of them.
+    """
+    return (meeting(placed, percent, F.lit(True))
+            .select(*pair_ids(), F.greatest("x.size", "y.size").alias("size"),
+                    (F.col("x.size") + F.col("y.size")).alias("total"), rest_after().alias("left"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
+                                   F.max("total").alias("total"), F.min("left").alias("left"))
+            .filter((100 + percent) * (F.col("n") + F.col("left")) >= percent * F.col("total"))
+            .filter(F.col("n") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100)))
+            .select("a", "b"))
+
+
+def pairs_of_long_lists(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a long list and whose sketches are close enough, from the first such list."""
+    lists = placed.groupBy("set_key").agg(F.collect_set("token").alias("tokens"))
+    placed = placed.join(lists.join(sketches, "set_key"), "set_key")
+    apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH)
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    first = F.array_min(F.array_intersect("x.tokens", "y.tokens")) == F.col("x.token")
+    return meeting(placed, percent, close & first).select(*pair_ids())
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
